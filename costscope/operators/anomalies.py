@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costscope.functions import money, round2, utc_date
-from costscope.operators.spend import SERVICE, daily_service_cost_exact
+from costscope.operators.spend import daily_service_cost_exact, service_col
 
 
 def _z(value, mean, deviation):
@@ -80,7 +80,7 @@ def project_service_anomalies(recent: DataFrame, threshold: float = 2.0) -> Data
         recent.groupBy(
             utc_date("usage_start_time").alias("date"),
             F.col("project.id").alias("project_id"),
-            SERVICE.alias("service"),
+            service_col().alias("service"),
         )
         .agg(round2(F.sum(money("cost"))).alias("dc"))
         .where(F.col("date").isNotNull() & F.col("project_id").isNotNull() & F.col("service").isNotNull())
@@ -159,7 +159,7 @@ def cost_anomaly_model(
         .groupBy(
             utc_date("usage_start_time").alias("date"),
             F.col("project.id").alias("project_id"),
-            SERVICE.alias("service"),
+            service_col().alias("service"),
         )
         .agg(F.sum(money("cost")).cast("double").alias("x"), F.count(F.lit(1)).cast("double").alias("y"))
     )

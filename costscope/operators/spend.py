@@ -31,8 +31,13 @@ from costscope.functions import (
     week_start,
 )
 
-SERVICE = F.col("service.description")
-SKU = F.col("sku.description")
+def service_col():
+    """The service as billed: its description, so ids sharing a description are one service."""
+    return F.col("service.description")
+
+
+def sku_col():
+    return F.col("sku.description")
 
 
 def cost_by_service(recent: DataFrame, limit: int = 10) -> DataFrame:
@@ -44,7 +49,7 @@ def cost_by_service(recent: DataFrame, limit: int = 10) -> DataFrame:
     100; the share is NULL when total spend is 0.  Ties on the rounded total
     are broken by service ascending, NULL last.
     """
-    g = recent.groupBy(SERVICE.alias("service")).agg(F.sum(money("cost")).alias("total"))
+    g = recent.groupBy(service_col().alias("service")).agg(F.sum(money("cost")).alias("total"))
     # The global window runs over one row per service, not over billing rows.
     g = g.withColumn("grand", F.sum("total").over(Window.partitionBy()))
     return (
@@ -59,7 +64,7 @@ def cost_by_service(recent: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def _service_sku_totals(recent: DataFrame) -> DataFrame:
-    return recent.groupBy(SERVICE.alias("service"), SKU.alias("sku")).agg(
+    return recent.groupBy(service_col().alias("service"), sku_col().alias("sku")).agg(
         cents(F.sum(money("cost"))).alias("total_cost_usd")
     )
 
@@ -106,7 +111,7 @@ def daily_service_cost_exact(recent: DataFrame) -> DataFrame:
     ``daily_service_cost`` returns it as a double.
     """
     return (
-        recent.groupBy(utc_date("usage_start_time").alias("date"), SERVICE.alias("service"))
+        recent.groupBy(utc_date("usage_start_time").alias("date"), service_col().alias("service"))
         .agg(round2(F.sum(money("cost"))).alias("daily_cost"))
         .where(F.col("date").isNotNull())
     )
@@ -150,7 +155,7 @@ def monthly_service_spend(export: DataFrame) -> DataFrame:
     """Spend per service and UTC month, with the previous calendar month's spend and the change."""
     g = (
         export.where(F.col("usage_start_time").isNotNull())
-        .groupBy(month_start("usage_start_time").alias("month"), SERVICE.alias("service"))
+        .groupBy(month_start("usage_start_time").alias("month"), service_col().alias("service"))
         .agg(round2(F.sum(money("cost"))).alias("spend"))
     )
     w = Window.partitionBy("service").orderBy("month")
@@ -239,7 +244,7 @@ def net_cost_by_service_usd(recent: DataFrame) -> DataFrame:
         F.lit(0.0),
         lambda acc, a: acc + F.coalesce(a, F.lit(0.0)),
     )
-    g = recent.groupBy(SERVICE.alias("service")).agg(
+    g = recent.groupBy(service_col().alias("service")).agg(
         F.sum(F.try_divide(F.col("cost"), rate)).alias("gross_usd"),
         F.sum(F.try_divide(credit_sum, rate)).alias("credits_usd"),
     )
@@ -253,7 +258,7 @@ def business_hours_spend_share(recent: DataFrame, tz: str = "America/New_York")
     c = money("cost")
     inside = F.coalesce(in_business_hours("usage_start_time", tz), F.lit(False))
     zero = F.lit(0).cast("decimal(30,6)")
-    g = recent.groupBy(SERVICE.alias("service")).agg(
+    g = recent.groupBy(service_col().alias("service")).agg(
         F.coalesce(F.sum(F.when(inside, c)), zero).alias("inh"),
         F.coalesce(F.sum(F.when(~inside, c)), zero).alias("offh"),
     )
