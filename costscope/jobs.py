@@ -460,7 +460,13 @@ def budget_alert_sync(spark, d, clock=DEFAULT_CLOCK):
 def cost_report(spark, d, clock=DEFAULT_CLOCK):
     """Build and write the cost report; returns the document read back."""
     path = job_dir(spark, "cost_report", d)
-    reports.write_cost_report(reports.cost_report(_recent(spark, d, clock), clock.cost_as_of, clock.lookback_days), path)
+    # The three sections share one small day-by-service aggregate; keeping it
+    # for the duration of the write makes the report read the billing data once.
+    daily = spend.daily_service_totals(_recent(spark, d, clock)).persist()
+    try:
+        reports.write_cost_report(reports.cost_report(daily, clock.cost_as_of, clock.lookback_days), path)
+    finally:
+        daily.unpersist()
     return reports.read_cost_report(spark, path)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costscope.functions import money, round2, utc_date
-from costscope.operators.spend import daily_service_cost_exact, service_col
+from costscope.operators.spend import daily_service_cost_exact, daily_service_totals, rounded_daily, service_col
 
 
 def _z(value, mean, deviation):
@@ -45,7 +45,12 @@ def cost_zscores(recent: DataFrame) -> DataFrame:
     The baseline includes the scored day.  The NULL service is left out, as
     an inner join on the service would drop it.
     """
-    d = daily_service_cost_exact(recent).where(F.col("service").isNotNull())
+    return zscores_from_daily(daily_service_totals(recent))
+
+
+def zscores_from_daily(daily: DataFrame) -> DataFrame:
+    """``cost_zscores`` computed from ``daily_service_totals``."""
+    d = rounded_daily(daily).where(F.col("service").isNotNull())
     w = Window.partitionBy("service")
     cost = F.col("daily_cost").cast("double")
     d = d.withColumn("avg_cost", F.avg("daily_cost").over(w).cast("double")).withColumn(
@@ -66,7 +71,12 @@ def cost_anomalies(recent: DataFrame, threshold: float = 2.0, limit: int = 10) -
     The test uses the unrounded z; the order uses the rounded, signed z, so
     drops come after every spike.  Ties go by date, then service.
     """
-    z = cost_zscores(recent).where(F.abs("z_score") > threshold)
+    return anomalies_from_daily(daily_service_totals(recent), threshold, limit)
+
+
+def anomalies_from_daily(daily: DataFrame, threshold: float = 2.0, limit: int = 10) -> DataFrame:
+    """``cost_anomalies`` computed from ``daily_service_totals``."""
+    z = zscores_from_daily(daily).where(F.abs("z_score") > threshold)
     return (
         z.select("date", "service", "daily_cost", _r2("avg_cost").alias("avg_cost"), _r2("z_score").alias("z_score"))
         .orderBy(F.desc("z_score"), "date", "service")

@@ -31,6 +31,7 @@ from costscope.functions import (
     week_start,
 )
 
+
 def service_col():
     """The service as billed: its description, so ids sharing a description are one service."""
     return F.col("service.description")
@@ -40,6 +41,22 @@ def sku_col():
     return F.col("sku.description")
 
 
+def daily_service_totals(recent: DataFrame) -> DataFrame:
+    """Exact, unrounded spend per (UTC date, service): the shared base of the lookback answers.
+
+    Per-service totals, the daily trend and the daily service costs are all
+    derived from this aggregate.  Decimal sums are exact, so summing it again
+    gives the same totals as summing billing rows directly, and because the
+    answers share this one subplan, a report that combines them scans the
+    billing data once (Spark reuses the identical shuffle).
+    """
+    return (
+        recent.where(F.col("usage_start_time").isNotNull())
+        .groupBy(utc_date("usage_start_time").alias("date"), service_col().alias("service"))
+        .agg(F.sum(money("cost")).alias("total"))
+    )
+
+
 def cost_by_service(recent: DataFrame, limit: int = 10) -> DataFrame:
     """The ``limit`` services with the highest spend and their share of all spend.
 
@@ -49,7 +66,12 @@ def cost_by_service(recent: DataFrame, limit: int = 10) -> DataFrame:
     100; the share is NULL when total spend is 0.  Ties on the rounded total
     are broken by service ascending, NULL last.
     """
-    g = recent.groupBy(service_col().alias("service")).agg(F.sum(money("cost")).alias("total"))
+    return services_from_daily(daily_service_totals(recent), limit)
+
+
+def services_from_daily(daily: DataFrame, limit: int = 10) -> DataFrame:
+    """``cost_by_service`` computed from ``daily_service_totals``."""
+    g = daily.groupBy("service").agg(F.sum("total").alias("total"))
     # The global window runs over one row per service, not over billing rows.
     g = g.withColumn("grand", F.sum("total").over(Window.partitionBy()))
     return (
@@ -91,10 +113,14 @@ def top_skus_per_service(recent: DataFrame, k: int = 3) -> DataFrame:
 
 def daily_spend_trend(recent: DataFrame) -> DataFrame:
     """Spend per UTC day rounded to cents, oldest first; days without rows are absent."""
+    return trend_from_daily(daily_service_totals(recent))
+
+
+def trend_from_daily(daily: DataFrame) -> DataFrame:
+    """``daily_spend_trend`` computed from ``daily_service_totals``."""
     return (
-        recent.groupBy(utc_date("usage_start_time").alias("date"))
-        .agg(cents(F.sum(money("cost"))).alias("daily_cost_usd"))
-        .where(F.col("date").isNotNull())
+        daily.groupBy("date")
+        .agg(cents(F.sum("total")).alias("daily_cost_usd"))
         .orderBy("date")
     )
 
@@ -110,11 +136,12 @@ def daily_service_cost_exact(recent: DataFrame) -> DataFrame:
     Kept as a decimal so that means over days stay exact; the public
     ``daily_service_cost`` returns it as a double.
     """
-    return (
-        recent.groupBy(utc_date("usage_start_time").alias("date"), service_col().alias("service"))
-        .agg(round2(F.sum(money("cost"))).alias("daily_cost"))
-        .where(F.col("date").isNotNull())
-    )
+    return rounded_daily(daily_service_totals(recent))
+
+
+def rounded_daily(daily: DataFrame) -> DataFrame:
+    """Day-service totals of ``daily_service_totals`` rounded to cents (DECIMAL)."""
+    return daily.select("date", "service", round2("total").alias("daily_cost"))
 
 
 def daily_service_cost(recent: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ from pyspark.sql.types import (
 )
 
 from costscope.functions import utc_instant
-from costscope.operators.anomalies import cost_anomalies
-from costscope.operators.spend import cost_by_service, daily_spend_trend
+from costscope.operators.anomalies import anomalies_from_daily
+from costscope.operators.spend import services_from_daily, trend_from_daily
 
 
 def _st(*fields) -> StructType:
@@ -117,27 +117,29 @@ def assemble_sections(parts: dict[str, DataFrame], keys: list[str] | None = None
     )
 
 
-def cost_report(recent: DataFrame, as_of: dt.datetime | str, days: int = 30,
+def cost_report(daily: DataFrame, as_of: dt.datetime | str, days: int = 30,
                 top_services: int = 10, anomaly_limit: int = 10, z: float = 2.0) -> DataFrame:
     """The cost report document as one row.
 
     Sections: the top services with shares, the full daily trend (no cut to
     seven rows, dates as ISO text) and the top anomalies.  There is no SKU
-    section.  ``recent`` is the billing export narrowed to the lookback.
+    section.  ``daily`` is ``daily_service_totals`` of the lookback rows: all
+    three sections derive from it, so persisting it lets the report read the
+    billing data once.
     """
-    svc = cost_by_service(recent, top_services).select(
+    svc = services_from_daily(daily, top_services).select(
         _item(
             [F.negative("total_cost_usd"), F.col("service").isNull(), F.col("service")],
             _entry(SERVICE_ENTRY, [F.col("service"), F.col("total_cost_usd"), F.col("cost_percentage")]),
         ).alias("item")
     )
-    trend = daily_spend_trend(recent).select(
+    trend = trend_from_daily(daily).select(
         _item(
             [F.col("date")],
             _entry(TREND_ENTRY, [F.date_format("date", "yyyy-MM-dd"), F.col("daily_cost_usd")]),
         ).alias("item")
     )
-    anomalies = cost_anomalies(recent, z, anomaly_limit).select(
+    anomalies = anomalies_from_daily(daily, z, anomaly_limit).select(
         _item(
             [F.negative("z_score"), F.col("date"), F.col("service")],
             _entry(
