@@ -34,7 +34,7 @@ from costscope.plans.locations import checkpoint_root, source_tag
 from costscope.schemas import BILLING_EXPORT
 from costscope.streaming.common import latest_per_key, read_batches, run_to_completion, stream_files, write_batch
 
-DAYS = "billing_account_id string, project_entry string, date date, spend decimal(30,6)"
+DAYS = "billing_account_id string, project_entry string, date date, spend decimal(30,6), month date"
 ALERTS = ("budget string, month date, threshold decimal(5,4), crossed_on date, spend_usd double, "
           "amount_usd double")
 DAY_KEY = ["billing_account_id", "project_entry", "date"]
@@ -65,17 +65,19 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, budgets
 
 def _alerts_for_batch(spark: SparkSession, batch: DataFrame, batch_id: int, budgets: DataFrame,
                       target: str) -> None:
-    write_batch(batch, batch_id, f"{target}/days")
+    batch = batch.withColumn("month", F.trunc("date", "month"))
+    write_batch(batch, batch_id, f"{target}/days", partition_by=("month",))
     # The (account, month) pairs this batch touched; the watermark bounds them to a few months.
-    touched = [
-        (r[0], r[1])
-        for r in batch.select("billing_account_id", F.trunc("date", "month")).distinct().collect()
-    ]
+    touched = [(r[0], r[1]) for r in batch.select("billing_account_id", "month").distinct().collect()]
     if not touched:
         write_batch(spark.createDataFrame([], ALERTS), batch_id, f"{target}/alerts")
         return
-    days = read_batches(spark, f"{target}/days", DAYS).where(F.col("batch_id") <= batch_id)
-    days = latest_per_key(days, DAY_KEY)
+    months = sorted({m for _, m in touched})
+    # The day log is partitioned by month, so only the touched months are read.
+    days = read_batches(spark, f"{target}/days", DAYS).where(
+        F.col("month").isin(months) & (F.col("batch_id") <= batch_id)
+    )
+    days = latest_per_key(days, DAY_KEY).drop("month")
     pairs = spark.createDataFrame(touched, "billing_account_id string, month date")
     days = days.join(F.broadcast(pairs), (days.billing_account_id == pairs.billing_account_id)
                      & (F.trunc(days.date, "month") == pairs.month), "left_semi")

@@ -21,13 +21,17 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, max_files_p
     return reader.load(path.rstrip("/") + "*")
 
 
-def write_batch(df: DataFrame, batch_id: int, target: str) -> None:
-    """Write one micro-batch's rows under ``batch_id=<n>``, replacing a previous attempt."""
+def write_batch(df: DataFrame, batch_id: int, target: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows under ``batch_id=<n>``, replacing a previous attempt.
+
+    ``partition_by`` names columns to partition by ahead of the batch id, so
+    readers can prune by them.
+    """
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*partition_by, "batch_id")
         .parquet(target)
     )
 
