@@ -3,9 +3,10 @@
 Tables go under an output root taken from the session: the setting
 ``spark.costscope.output.dir`` when present, otherwise ``costscope`` inside
 ``spark.sql.warehouse.dir``.  On a cluster both name shared storage, so any
-executor or a restarted driver sees the same files.  Streaming checkpoints
-go under ``spark.checkpoint.dir`` when the cluster names one, else under the
-output root.  Nothing here ever points at machine-local temporary space.
+executor or a restarted driver sees the same files.  A stream keeps its
+checkpoint in ``_checkpoint`` beside the table it writes, so its state and
+its output are always found, kept or removed together.  Nothing here ever
+points at machine-local temporary space.
 """
 
 from __future__ import annotations
@@ -29,13 +30,6 @@ def output_root(spark: SparkSession) -> str:
     return _join(spark.conf.get("spark.sql.warehouse.dir"), "costscope")
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    cp = spark.conf.get("spark.checkpoint.dir", None)
-    if not cp:
-        cp = spark.sparkContext.getCheckpointDir()
-    return _join(cp, "costscope") if cp else _join(output_root(spark), "_checkpoints")
-
-
 def source_tag(source_dir: str) -> str:
     """A short stable name for an input directory.
 
@@ -49,8 +43,3 @@ def source_tag(source_dir: str) -> str:
 def job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
     """Output folder of ``job`` for the input ``source_dir``."""
     return _join(output_root(spark), job, source_tag(source_dir))
-
-
-def job_checkpoint(spark: SparkSession, job: str, source_dir: str) -> str:
-    """Streaming checkpoint folder of ``job`` for the input ``source_dir``."""
-    return _join(checkpoint_root(spark), job, source_tag(source_dir))

@@ -30,7 +30,6 @@ from costscope.operators.budgets import (
     budget_scopes,
     threshold_crossings,
 )
-from costscope.plans.locations import checkpoint_root, source_tag
 from costscope.schemas import BILLING_EXPORT
 from costscope.streaming.common import latest_per_key, read_batches, run_to_completion, stream_files, write_batch
 
@@ -122,6 +121,7 @@ def read_alerts(spark: SparkSession, target: str) -> DataFrame:
 
 def run_available(spark: SparkSession, source: str, budgets: DataFrame, target: str,
                   checkpoint: str | None = None, lateness: str = "35 days") -> DataFrame:
-    checkpoint = checkpoint or f"{checkpoint_root(spark)}/budget_alerts_stream/{source_tag(target)}"
+    # The checkpoint lives beside the table it feeds, so state and output always travel together.
+    checkpoint = checkpoint or f"{target}/_checkpoint"
     run_to_completion(start(spark, source, budgets, target, checkpoint, lateness))
     return read_alerts(spark, target)

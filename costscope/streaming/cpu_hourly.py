@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from costscope.plans.locations import checkpoint_root, source_tag
 from costscope.schemas import METRIC_SERIES
 from costscope.sources.metrics import CPU_METRIC
 from costscope.streaming.common import latest_per_key, read_batches, run_to_completion, stream_files, write_batch
@@ -109,6 +108,7 @@ def read_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def run_available(spark: SparkSession, source: str, target: str, checkpoint: str | None = None) -> DataFrame:
-    checkpoint = checkpoint or f"{checkpoint_root(spark)}/cpu_hourly_stream/{source_tag(target)}"
+    # The checkpoint lives beside the table it feeds, so state and output always travel together.
+    checkpoint = checkpoint or f"{target}/_checkpoint"
     run_to_completion(start(spark, source, target, checkpoint))
     return read_table(spark, target)
