@@ -88,19 +88,19 @@ def vm_cpu_stats(vms: DataFrame, points: DataFrame) -> DataFrame:
     """Per VM of ``vms``: all its inventory columns, ``points`` (0 when none) and the mean.
 
     Points are first reduced to (sum, count) per label and zone, so the join
-    to VMs moves one row per series, not one per point.
+    moves one row per series, not one per point.  Each VM row is repeated
+    once per text it may be labelled by, left-joined to those sums, and
+    folded back to one row per VM; the inventory is read once.
     """
     per_label = points.groupBy("project_id", "zone", F.col("instance_id").alias("match_key")).agg(
         F.sum("cpu_percent").alias("s"), F.count(F.lit(1)).alias("n")
     )
-    keys = instance_match_keys(vms).select(*VM_KEY, "match_key")
-    per_vm = (
-        keys.join(per_label, ["project_id", "zone", "match_key"])
-        .groupBy(*VM_KEY)
-        .agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
-    )
+    cols = vms.columns
     return (
-        vms.join(per_vm, VM_KEY, "left")
+        instance_match_keys(vms, keep_unmatchable=True)
+        .join(per_label, ["project_id", "zone", "match_key"], "left")
+        .groupBy(*cols)
+        .agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
         .withColumn("points", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
         .withColumn("avg_cpu_percent", F.try_divide(F.col("s"), F.col("n").cast("double")))
         .drop("s", "n")

@@ -62,18 +62,21 @@ def instance_inventory(scoped_instances: DataFrame, label_key: str = SCHEDULE_LA
     )
 
 
-def instance_match_keys(inventory: DataFrame) -> DataFrame:
+def instance_match_keys(inventory: DataFrame, keep_unmatchable: bool = False) -> DataFrame:
     """Each VM of ``instance_inventory`` once per text a collector may label it by.
 
     Metric collectors write either the VM name or its numeric id (as decimal
     text) into the ``instance_id`` label.  The result has the inventory
     columns plus ``match_key``; joining on (project_id, zone, match_key) is a
     plain equi-join, so the "name or id" match never becomes a nested loop.
+    A VM with neither name nor id gets no row, or one row with a NULL key
+    when ``keep_unmatchable`` is set.
     """
-    return inventory.withColumn(
-        "match_key",
-        F.explode(F.array_distinct(F.array(F.col("name"), F.col("id").cast("string")))),
-    ).where(F.col("match_key").isNotNull())
+    texts = F.array_distinct(
+        F.filter(F.array(F.col("name"), F.col("id").cast("string")), lambda x: x.isNotNull())
+    )
+    explode = F.explode_outer if keep_unmatchable else F.explode
+    return inventory.withColumn("match_key", explode(texts))
 
 
 def disk_inventory(scoped_disks: DataFrame) -> DataFrame:

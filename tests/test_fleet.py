@@ -217,3 +217,10 @@ def test_disk_gb_by_type_counts_unknown_sizes(spark):
     rows = sorted((r["type"], r["disks"], r["total_gb"], r["unknown_size"])
                   for r in waste.unattached_disk_gb_by_type(waste.unattached_disks(d)).collect())
     assert rows == [("pd-standard", 2, 10, 1), ("ssd", 1, None, 1)]
+
+
+def test_a_running_vm_without_name_or_id_still_counts_as_without_samples(spark):
+    inv = instance_inventory(instances(spark, [("p1", "zones/z1", [{"name": None, "id": None}, {"name": "a", "id": 5}])]))
+    pts = cpu_points(series(spark, [{"instance_id": "5", "points": [("2024-01-28 01:00", 0.5)]}]), AS_OF)
+    rows = [(r["name"], r["id"]) for r in cpu.vms_without_cpu_samples(inv, pts).collect()]
+    assert rows == [(None, None)]
