@@ -251,9 +251,10 @@ def billing_late_rows(spark, d, clock=DEFAULT_CLOCK):
     return invoices.billing_late_rows(_export(spark, d))
 
 
-def billing_quality_checks(spark, d, clock=DEFAULT_CLOCK):
-    """Failures of each billing data quality rule."""
-    return invoices.billing_quality_checks(_export(spark, d))
+def billing_quality_checks(spark, d, clock=DEFAULT_CLOCK, limits=None):
+    """Failures of each billing data quality rule; with ``limits``, fail when one is exceeded."""
+    checks = invoices.billing_quality_checks(_export(spark, d))
+    return invoices.enforce_quality_limits(checks, limits) if limits else checks
 
 
 def billing_repeated_rows(spark, d, clock=DEFAULT_CLOCK):

@@ -132,3 +132,13 @@ def test_cost_report_round_trip_keeps_nulls_and_empty_lists(spark, scratch_dir):
     parsed = json.loads(text)
     assert parsed["anomalies"] == [] and parsed["cost_by_service"][1]["service"] is None
     assert "sku" not in text
+
+
+def test_quality_limits_stop_a_load_before_it_writes(spark, scratch_dir):
+    from costscope.operators.invoices import QualityCheckFailed
+
+    df = billing(spark, export_rows())
+    with pytest.raises(QualityCheckFailed, match="repeated_row: 1 > 0"):
+        ingest.ingest_billing(spark, df, scratch_dir, quality_limits={"repeated_row": 0})
+    assert ingest.read_run_log(spark, scratch_dir) is None
+    assert ingest.ingest_billing(spark, df, scratch_dir, quality_limits={"repeated_row": 1}) == 1
