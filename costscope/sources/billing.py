@@ -52,9 +52,16 @@ def lookback(export: DataFrame, as_of: dt.datetime | str, days: int = 30) -> Dat
 
     The window is open towards the future: rows dated after as_of stay.  The
     bound is a literal instant on ``usage_start_time``, so it reaches the
-    Parquet scan as a pushed filter and prunes row groups.
+    Parquet scan as a pushed filter and prunes row groups.  When the input
+    carries a ``usage_date`` column (the UTC date of usage_start_time, as in
+    the table written by ``costscope.plans.ingest``, partitioned by it), the
+    same bound is also put on that column, so whole date partitions are
+    skipped without being listed or opened.
     """
-    return export.where(in_lookback("usage_start_time", as_of, days))
+    out = export.where(in_lookback("usage_start_time", as_of, days))
+    if "usage_date" in export.columns:
+        out = out.where(F.col("usage_date") >= F.lit(lookback_start(as_of, days).date()))
+    return out
 
 
 def billing_lookback(export: DataFrame, as_of: dt.datetime | str, days: int = 30) -> DataFrame:

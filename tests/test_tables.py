@@ -142,3 +142,18 @@ def test_quality_limits_stop_a_load_before_it_writes(spark, scratch_dir):
         ingest.ingest_billing(spark, df, scratch_dir, quality_limits={"repeated_row": 0})
     assert ingest.read_run_log(spark, scratch_dir) is None
     assert ingest.ingest_billing(spark, df, scratch_dir, quality_limits={"repeated_row": 1}) == 1
+
+
+def test_cost_queries_on_the_loaded_table_prune_date_partitions(spark, scratch_dir):
+    from costscope.operators import spend
+    from tests.test_plans import formatted
+
+    df = billing(spark, export_rows())
+    ingest.ingest_billing(spark, df, scratch_dir)
+    table = ingest.read_billing_table_as_export(spark, scratch_dir)
+    recent = lookback(table, "2024-01-08")
+    got = [tuple(r) for r in spend.cost_by_service(recent).collect()]
+    want = [tuple(r) for r in spend.cost_by_service(lookback(df, "2024-01-08")).collect()]
+    assert got == want
+    text = formatted(spend.cost_by_service(recent))
+    assert "PartitionFilters: [isnotnull(usage_date" in text and "(usage_date#" in text
