@@ -86,3 +86,20 @@ def cpu_points(series: DataFrame, as_of: dt.datetime | str, days: int = 7,
         (F.col("ts") > F.lit(start)) & (F.col("ts") <= F.lit(end))
     )
     return _distinct_points(raw).select(*POINT_KEY, "cpu_percent")
+
+
+def window_points(points_table: DataFrame, as_of: dt.datetime | str, days: int = 7) -> DataFrame:
+    """The trailing-window points of a loaded CPU point table, as ``cpu_points`` returns them.
+
+    ``points_table`` is the table written by ``costscope.plans.ingest``
+    (already one row per distinct point, partitioned by ``usage_date``).  The
+    window is put on ``usage_date`` as well as on ``ts``, so only the dates of
+    the window are read, however long the history.
+    """
+    start, end = cpu_window(as_of, days)
+    return points_table.where(
+        (F.col("usage_date") >= F.lit(start.date()))
+        & (F.col("usage_date") <= F.lit(end.date()))
+        & (F.col("ts") > F.lit(start))
+        & (F.col("ts") <= F.lit(end))
+    ).select(*POINT_KEY, "cpu_percent")

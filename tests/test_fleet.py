@@ -224,3 +224,18 @@ def test_a_running_vm_without_name_or_id_still_counts_as_without_samples(spark):
     pts = cpu_points(series(spark, [{"instance_id": "5", "points": [("2024-01-28 01:00", 0.5)]}]), AS_OF)
     rows = [(r["name"], r["id"]) for r in cpu.vms_without_cpu_samples(inv, pts).collect()]
     assert rows == [(None, None)]
+
+
+def test_window_points_of_the_loaded_table_equal_cpu_points(spark, scratch_dir):
+    from costscope.plans import ingest
+    from costscope.sources.metrics import window_points
+
+    s = series(spark, [
+        {"instance_id": "vm", "points": [("2024-01-20 10:00", 0.2), ("2024-01-23 10:00", 0.3), ("2024-01-29 14:00", 0.4)]},
+        {"instance_id": "vm", "points": [("2024-01-23 10:00", 0.5), ("2024-01-29 14:00:01", 0.9)]},
+    ])
+    ingest.ingest_cpu_points(s, scratch_dir)
+    table = ingest.read_cpu_point_table(spark, scratch_dir)
+    got = sorted(tuple(r) for r in window_points(table, AS_OF).collect())
+    want = sorted(tuple(r) for r in cpu_points(s, AS_OF).collect())
+    assert got == want and len(got) == 2
