@@ -236,6 +236,11 @@ def daily_spend_forecast(spark, d, clock=DEFAULT_CLOCK):
     return forecast.daily_spend_forecast(_export(spark, d), clock.cost_as_of, clock.lookback_days)
 
 
+def service_spend_forecast(spark, d, clock=DEFAULT_CLOCK):
+    """Seven-day straight-line spend forecast per service."""
+    return forecast.service_spend_forecast(_export(spark, d), clock.cost_as_of, clock.lookback_days)
+
+
 def invoice_month_totals(spark, d, clock=DEFAULT_CLOCK):
     """Gross, credits and net per account, invoice month, currency and cost type."""
     return invoices.invoice_month_totals(_export(spark, d))
@@ -385,6 +390,16 @@ def idle_vm_cost(spark, d, clock=DEFAULT_CLOCK):
     return waste.idle_vm_cost(idle, waste.vm_cost_attribution(_recent(spark, d, clock), inv))
 
 
+def idle_savings_estimate(spark, d, clock=DEFAULT_CLOCK):
+    """Per project, the lookback cost of idle VMs plus the charge of unused addresses."""
+    inv = _inventory(spark, d)
+    idle = waste.idle_vms_by_instance_id(inv, _cpu_points(spark, d, clock))
+    costs = waste.idle_vm_cost(idle, waste.vm_cost_attribution(_recent(spark, d, clock), inv, usd=True))
+    return waste.idle_savings_estimate(
+        _projects(spark, d), costs, waste.unused_static_ips(_addresses(spark, d)), clock.lookback_days
+    )
+
+
 def fleet_status_summary(spark, d, clock=DEFAULT_CLOCK):
     """VM counts per project, zone, machine type and status."""
     return schedule.fleet_status_summary(_inventory(spark, d))

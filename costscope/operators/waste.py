@@ -159,12 +159,15 @@ def unattached_disk_gb_by_type(unattached: DataFrame) -> DataFrame:
     )
 
 
-def vm_cost_attribution(recent: DataFrame, inventory: DataFrame) -> DataFrame:
+def vm_cost_attribution(recent: DataFrame, inventory: DataFrame, usd: bool = False) -> DataFrame:
     """Lookback cost of each listed VM from billing rows naming it as their resource.
 
     Billing rows are first reduced to one row per (project, zone, resource
     name), so the join to the inventory moves aggregates, not billing rows.
+    Costs are in each row's currency, or converted to US dollars (cost over
+    currency_conversion_rate) when ``usd`` is set.
     """
+    amount = money(F.try_divide(F.col("cost"), F.col("currency_conversion_rate"))) if usd else money("cost")
     per_resource = (
         recent.where(F.col("resource.name").isNotNull())
         .groupBy(
@@ -172,7 +175,7 @@ def vm_cost_attribution(recent: DataFrame, inventory: DataFrame) -> DataFrame:
             F.col("location.zone").alias("zone"),
             F.col("resource.name").alias("name"),
         )
-        .agg(F.sum(money("cost")).alias("c"), F.count(F.lit(1)).alias("n"))
+        .agg(F.sum(amount).alias("c"), F.count(F.lit(1)).alias("n"))
     )
     return inventory.join(per_resource, ["project_id", "zone", "name"], "left").select(
         "project_id",
@@ -198,7 +201,48 @@ def idle_vm_cost(idle: DataFrame, attribution: DataFrame) -> DataFrame:
     )
 
 
+# Hourly charge of a reserved static address that nothing uses, as the
+# release recommendation states it.
+IP_HOURLY_CHARGE_USD = 0.01
+
+
+def idle_savings_estimate(projects: DataFrame, idle_costs: DataFrame, ips: DataFrame,
+                          days: int = 30, ip_hourly_usd: float = IP_HOURLY_CHARGE_USD) -> DataFrame:
+    """Per project, what removing its waste would save over ``days`` days.
+
+    ``idle_costs`` is ``idle_vm_cost`` (idle VMs with their attributed
+    lookback cost, in US dollars) and ``ips`` is ``unused_static_ips``.  The
+    VM part is the cost those VMs incurred over the lookback; the address part
+    is the hourly charge of each unused address over ``days`` days.  Unattached disks are
+    not priced: billing rows do not name disks.  Every listed project gets a
+    row, zero when it has no findings.
+    """
+    tagged = idle_costs.select(
+        "project_id", F.lit(1).alias("v"), F.col("cost_usd").cast("decimal(30,6)").alias("c"), F.lit(0).alias("i")
+    ).unionByName(
+        ips.select("project_id", F.lit(0).alias("v"), F.lit(0).cast("decimal(30,6)").alias("c"), F.lit(1).alias("i"))
+    )
+    g = tagged.groupBy("project_id").agg(F.sum("v").alias("v"), F.sum("c").alias("c"), F.sum("i").alias("i"))
+    ip_charge = F.col("i").cast("decimal(30,6)") * F.lit(ip_hourly_usd * 24 * days).cast("decimal(18,6)")
+    out = projects.join(g, ["project_id"], "left").select(
+        "project_id",
+        F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("idle_vms"),
+        F.coalesce(F.col("c"), F.lit(0).cast("decimal(30,6)")).alias("c"),
+        F.coalesce(F.col("i"), F.lit(0)).cast("bigint").alias("unused_static_ips"),
+        F.coalesce(ip_charge, F.lit(0).cast("decimal(30,6)")).alias("ipc"),
+    )
+    return out.select(
+        "project_id",
+        "idle_vms",
+        cents("c").alias("idle_vm_cost_usd"),
+        "unused_static_ips",
+        cents("ipc").alias("ip_charge_usd"),
+        cents(F.col("c") + F.col("ipc")).alias("savings_usd"),
+    )
+
+
 __all__ = [
+    "idle_savings_estimate",
     "DISK_RECOMMENDATION",
     "IP_RECOMMENDATION",
     "VM_RECOMMENDATION",

@@ -213,3 +213,32 @@ def test_cost_anomaly_model_flags_an_outlying_day(spark):
         rows += [{"start": f"{day} 0{h}:00", "service": "a", "cost": cost / n} for h in range(n)]
     out = anomalies.cost_anomaly_model(billing(spark, rows)).where("is_anomaly").collect()
     assert [r["date"] for r in out] == [dt.date(2024, 1, 21)]
+
+
+def test_service_forecast_matches_a_least_squares_fit_per_service(spark, sf001):
+    import numpy as np
+
+    from costscope.operators.forecast import service_spend_forecast
+    from costscope.sources import read_table
+
+    export = read_table(spark, sf001, "billing_export")
+    got = {(r["service"], r["date"]): r["forecast_usd"] for r in service_spend_forecast(export, "2027-01-01").collect()}
+    daily = {}
+    for r in lookback(export, "2027-01-01").where("usage_start_time < timestamp'2027-01-01 00:00:00Z'").select(
+        "service.description", "usage_start_time", "cost").collect():
+        key = (r[0], r[1].date() if r[1].tzinfo is None else r[1].astimezone(dt.timezone.utc).date())
+        daily[key] = daily.get(key, 0.0) + r[2]
+    services = {s for s, _ in daily}
+    assert len(got) == 7 * len(services)
+    start = dt.date(2026, 12, 2)
+    for s in services:
+        pts = sorted((d, y) for (k, d), y in daily.items() if k == s)
+        x = np.array([(d - start).days for d, _ in pts], dtype=float)
+        y = np.array([v for _, v in pts])
+        if len(pts) > 1:
+            b, a = np.polyfit(x, y, 1)
+        else:
+            b, a = 0.0, y[0]
+        for i in range(7):
+            day = dt.date(2027, 1, 1) + dt.timedelta(days=i)
+            assert got[(s, day)] == pytest.approx(a + b * (day - start).days, rel=1e-6, abs=1e-6)

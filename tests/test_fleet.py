@@ -239,3 +239,22 @@ def test_window_points_of_the_loaded_table_equal_cpu_points(spark, scratch_dir):
     got = sorted(tuple(r) for r in window_points(table, AS_OF).collect())
     want = sorted(tuple(r) for r in cpu_points(s, AS_OF).collect())
     assert got == want and len(got) == 2
+
+
+def test_idle_savings_estimate_adds_vm_cost_and_address_charges(spark):
+    projects = spark.createDataFrame([("p1",), ("p2",), ("p3",)], "project_id string")
+    idle_costs = spark.createDataFrame(
+        [("p1", "z", "a", "e2", 0.0, True, 12.5), ("p1", "z", "b", "e2", 1.0, False, 0.25)],
+        "project_id string, zone string, name string, machine_type string, avg_cpu_percent double, "
+        "has_samples boolean, cost_usd double",
+    )
+    ips = spark.createDataFrame(
+        [("p1", "r", "ip1", "1.1.1.1", "r", "x"), ("p2", "r", "ip2", "1.1.1.2", "r", "x"), ("p2", "g", "ip3", "1.1.1.3", "", "x")],
+        "project_id string, scope_name string, name string, address string, region string, recommendation string",
+    )
+    rows = {r["project_id"]: tuple(r)[1:] for r in waste.idle_savings_estimate(projects, idle_costs, ips).collect()}
+    assert rows == {
+        "p1": (2, 12.75, 1, 7.2, 19.95),
+        "p2": (0, 0.0, 2, 14.4, 14.4),
+        "p3": (0, 0.0, 0, 0.0, 0.0),
+    }
