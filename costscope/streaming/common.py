@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,9 +46,79 @@ def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame | N
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the highest batch_id for each key of an upsert log."""
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
+    """The row of the highest batch_id for each key of an upsert log.
+
+    ``max_by`` is an ordinary aggregate with a map-side partial step, so a
+    key updated by every micro-batch is reduced within each task before the
+    shuffle instead of gathering its whole history in one window partition.
+    """
+    rest = [c for c in log.columns if c not in keys and c != "batch_id"]
+    return (
+        log.groupBy(*keys)
+        .agg(F.max_by(F.struct(*rest), "batch_id").alias("_v"))
+        .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in rest])
+    )
+
+
+def _base_root(log_path: str) -> str:
+    return log_path.rstrip("/") + "_base"
+
+
+def read_latest(spark: SparkSession, log_path: str, schema: str, keys: list[str]) -> DataFrame | None:
+    """The current value of every key: the newest compacted base plus the batches after it."""
+    log = read_batches(spark, log_path, schema)
+    try:
+        bases = spark.read.schema(schema + ", upto bigint").parquet(_base_root(log_path))
+        upto = bases.agg(F.max("upto")).first()[0]
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
+            raise
+        upto = None
+    if upto is None:
+        return None if log is None else latest_per_key(log, keys)
+    base = bases.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
+    newer = log.where(F.col("batch_id") > upto) if log is not None else None
+    return latest_per_key(base if newer is None else base.unionByName(newer), keys)
+
+
+def compact(spark: SparkSession, log_path: str, schema: str, keys: list[str]) -> int | None:
+    """Write the current value of every key as a new base covering all batches so far.
+
+    Readers then read that base and only the batches after it.  The base of
+    batches up to B is written under ``upto=B`` with dynamic partition
+    overwrite, so a repeated or interrupted compaction writes the same
+    partition again.  Old batch partitions are left in place (their removal
+    is a retention decision for the storage), but readers no longer scan them.
+    Returns B, or None when there is nothing to compact.
+    """
+    log = read_batches(spark, log_path, schema)
+    if log is None:
+        return None
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    current = read_latest(spark, log_path, schema, keys)
+    (
+        current.withColumn("upto", F.lit(upto).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("upto")
+        .parquet(_base_root(log_path))
+    )
+    return upto
+
+
+def batches_since_base(spark: SparkSession, log_path: str, schema: str) -> int:
+    """How many micro-batches were written after the newest compacted base."""
+    log = read_batches(spark, log_path, schema)
+    if log is None:
+        return 0
+    try:
+        upto = spark.read.parquet(_base_root(log_path)).agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        upto = None
+    newer = log if upto is None else log.where(F.col("batch_id") > upto)
+    return newer.select("batch_id").distinct().count()
 
 
 def run_to_completion(query) -> None:

@@ -21,7 +21,14 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from costscope.schemas import METRIC_SERIES
 from costscope.sources.metrics import CPU_METRIC
-from costscope.streaming.common import latest_per_key, read_batches, run_to_completion, stream_files, write_batch
+from costscope.streaming.common import (
+    batches_since_base,
+    compact,
+    read_latest,
+    run_to_completion,
+    stream_files,
+    write_batch,
+)
 
 KEY = ["project_id", "instance_id", "zone", "hour"]
 HOURLY = "project_id string, instance_id string, zone string, hour timestamp, avg_cpu_percent double, points bigint"
@@ -101,14 +108,21 @@ def start(spark: SparkSession, source: str, target: str, checkpoint: str,
 
 def read_table(spark: SparkSession, target: str) -> DataFrame:
     """The current hourly table: the latest row per (project, instance, zone, hour)."""
-    log = read_batches(spark, f"{target}/updates", HOURLY)
-    if log is None:
-        return spark.createDataFrame([], HOURLY)
-    return latest_per_key(log, KEY)
+    latest = read_latest(spark, f"{target}/updates", HOURLY, KEY)
+    return spark.createDataFrame([], HOURLY) if latest is None else latest
 
 
-def run_available(spark: SparkSession, source: str, target: str, checkpoint: str | None = None) -> DataFrame:
+def compact_table(spark: SparkSession, target: str) -> int | None:
+    """Fold the upsert log into a new base so readers skip the batches before it."""
+    return compact(spark, f"{target}/updates", HOURLY, KEY)
+
+
+def run_available(spark: SparkSession, source: str, target: str, checkpoint: str | None = None,
+                  compact_every: int = 100) -> DataFrame:
+    """Process every file available now, compact when ``compact_every`` batches piled up, return the table."""
     # The checkpoint lives beside the table it feeds, so state and output always travel together.
     checkpoint = checkpoint or f"{target}/_checkpoint"
     run_to_completion(start(spark, source, target, checkpoint))
+    if batches_since_base(spark, f"{target}/updates", HOURLY) >= compact_every:
+        compact_table(spark, target)
     return read_table(spark, target)

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from costscope.functions import cents, money, utc_date
 from costscope.schemas import BILLING_EXPORT
-from costscope.streaming.common import latest_per_key, read_batches, run_to_completion, stream_files, write_batch
+from costscope.streaming.common import (
+    batches_since_base,
+    compact,
+    read_latest,
+    run_to_completion,
+    stream_files,
+    write_batch,
+)
 
 TOTALS = "date date, service string, total decimal(30,6)"
 
@@ -41,17 +48,28 @@ def start(spark: SparkSession, source: str, target: str, checkpoint: str,
     return writer.start()
 
 
+KEY = ["date", "service"]
+
+
 def read_table(spark: SparkSession, target: str) -> DataFrame:
     """The current daily cost table: latest total per (date, service), rounded to cents."""
-    log = read_batches(spark, f"{target}/updates", TOTALS)
-    if log is None:
+    latest = read_latest(spark, f"{target}/updates", TOTALS, KEY)
+    if latest is None:
         return spark.createDataFrame([], "date date, service string, daily_cost double")
-    return latest_per_key(log, ["date", "service"]).select("date", "service", cents("total").alias("daily_cost"))
+    return latest.select("date", "service", cents("total").alias("daily_cost"))
+
+
+def compact_table(spark: SparkSession, target: str) -> int | None:
+    """Fold the upsert log into a new base so readers skip the batches before it."""
+    return compact(spark, f"{target}/updates", TOTALS, KEY)
 
 
-def run_available(spark: SparkSession, source: str, target: str, checkpoint: str | None = None) -> DataFrame:
-    """Process every file available now, then return the table."""
+def run_available(spark: SparkSession, source: str, target: str, checkpoint: str | None = None,
+                  compact_every: int = 100) -> DataFrame:
+    """Process every file available now, compact when ``compact_every`` batches piled up, return the table."""
     # The checkpoint lives beside the table it feeds, so state and output always travel together.
     checkpoint = checkpoint or f"{target}/_checkpoint"
     run_to_completion(start(spark, source, target, checkpoint))
+    if batches_since_base(spark, f"{target}/updates", TOTALS) >= compact_every:
+        compact_table(spark, target)
     return read_table(spark, target)

@@ -112,3 +112,19 @@ def test_late_row_raises_an_alert_but_never_revises_one(spark, scratch_dir):
     rows = budget_alerts.read_alerts(spark, target).orderBy("threshold").select("threshold", "crossed_on").collect()
     assert [(float(r[0]), r[1].day) for r in rows] == [(0.5, 10), (0.9, 10), (1.0, 10)]
     assert budget_alerts.read_alerts(spark, target).where(F.col("threshold") == 0.5).count() == 1
+
+
+def test_compaction_keeps_the_table_and_later_batches_apply_on_top(spark, scratch_dir):
+    days = [[{"start": "2024-01-01 01:00", "service": "a", "cost": float(i)}] for i in range(1, 5)]
+    src = os.path.join(scratch_dir, "billing_export")
+    append_files([billing(spark, d) for d in days[:3]], src)
+    target, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+    daily_service_cost.start(spark, src, target, cp, max_files_per_trigger=1).awaitTermination()
+    before = rows_of(daily_service_cost.read_table(spark, target))
+    assert daily_service_cost.compact_table(spark, target) == 2
+    assert daily_service_cost.compact_table(spark, target) == 2
+    assert rows_of(daily_service_cost.read_table(spark, target)) == before == [(before[0][0], "a", 6.0)]
+    append_files([billing(spark, days[3])], src)
+    got = daily_service_cost.run_available(spark, src, target, cp, compact_every=1)
+    assert [r["daily_cost"] for r in got.collect()] == [10.0]
+    assert glob.glob(os.path.join(target, "updates_base", "upto=3"))
