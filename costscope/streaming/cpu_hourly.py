@@ -2,41 +2,47 @@
 
 Pages overlap and repeat, and a point's copies may arrive in different
 micro-batches, so an hour's mean must be computed over *distinct* points
-with the largest value winning.  Built-in streaming de-duplication keeps the
-first copy, not the largest, so the stream keeps, per (project, instance
-label, zone, hour), the distinct point times and their largest values as
-group state (``applyInPandasWithState``).  An hour holds at most one point
-per sampling interval, so the state per key is small and bounded.  Each
-micro-batch emits the recomputed mean of every hour it touched.
+with the largest value winning.  The stream itself keeps no state: each
+micro-batch
+
+1. reduces its points to one row per distinct point (largest copy) and
+   appends them to a point log partitioned by UTC day and batch id;
+2. reads, for the days it touched only, the point log up to its own batch,
+   takes the largest copy of each point across all batches, and recomputes
+   the mean and count of every (instance, hour) it touched;
+3. writes those hourly rows to the hourly upsert log under its batch id.
+
+Everything runs as DataFrame operations in the JVM.  A micro-batch that is
+replayed after a failure overwrites its own partitions and reads only
+batches up to itself, so it produces the same rows again; no point is ever
+counted twice, however late or often its copies arrive.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from costscope.schemas import METRIC_SERIES
 from costscope.sources.metrics import CPU_METRIC
 from costscope.streaming.common import (
     batches_since_base,
     compact,
+    read_batches,
     read_latest,
     run_to_completion,
     stream_files,
     write_batch,
 )
 
-KEY = ["project_id", "instance_id", "zone", "hour"]
+SERIES = ["project_id", "instance_id", "zone"]
+KEY = SERIES + ["hour"]
 HOURLY = "project_id string, instance_id string, zone string, hour timestamp, avg_cpu_percent double, points bigint"
-STATE = "ts array<bigint>, cpu array<double>"
+POINTS = "project_id string, instance_id string, zone string, ts timestamp, cpu_percent double, day_key string"
 
 
 def stream_points(series: DataFrame, metric_type: str = CPU_METRIC) -> DataFrame:
-    """Flatten streamed metric pages to CPU points with their UTC hour."""
+    """Flatten streamed metric pages to CPU points in percent."""
     return (
         series.where(F.col("metric.type") == metric_type)
         .select(
@@ -46,61 +52,60 @@ def stream_points(series: DataFrame, metric_type: str = CPU_METRIC) -> DataFrame
             F.explode("points").alias("p"),
         )
         .select(
-            "project_id",
-            "instance_id",
-            "zone",
+            *SERIES,
             F.col("p.interval.end_time").alias("ts"),
             (F.col("p.value.double_value") * F.lit(100.0)).alias("cpu_percent"),
         )
         .where(F.col("cpu_percent").isNotNull() & F.col("ts").isNotNull())
-        # The UTC hour, computed on epoch microseconds so the session time zone plays no part.
-        .withColumn("hour", F.timestamp_micros(F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)) * 3_600_000_000))
-        .select(*KEY, F.unix_micros("ts").alias("ts_us"), "cpu_percent")
-    )
-
-
-def _update_hour(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    best: dict[int, float] = {}
-    if state.exists:
-        ts, cpu = state.get
-        best = dict(zip((int(t) for t in ts), (float(c) for c in cpu)))
-    for pdf in batches:
-        grouped = pdf.groupby("ts_us")["cpu_percent"].max()
-        for t, c in grouped.items():
-            t = int(t)
-            prev = best.get(t)
-            if prev is None or c > prev:
-                best[t] = float(c)
-    times = sorted(best)
-    state.update((times, [best[t] for t in times]))
-    values = [best[t] for t in times]
-    project_id, instance_id, zone, hour = key
-    yield pd.DataFrame(
-        {
-            "project_id": [project_id],
-            "instance_id": [instance_id],
-            "zone": [zone],
-            "hour": [hour],
-            "avg_cpu_percent": [sum(values) / len(values)],
-            "points": [len(values)],
-        }
     )
 
 
-def hourly_means(points: DataFrame) -> DataFrame:
-    """Streaming hourly means over distinct points (largest copy wins)."""
-    return points.groupBy(*KEY).applyInPandasWithState(
-        _update_hour, HOURLY, STATE, "update", GroupStateTimeout.NoTimeout
-    )
+def _utc_hour(ts: str = "ts"):
+    # Computed on epoch microseconds so the session time zone plays no part.
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * 3_600_000_000)
+
+
+def _day_key(ts: str = "ts"):
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col(ts)), "yyyyMMdd")
+
+
+def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
+    points = (
+        batch.groupBy(*SERIES, "ts")
+        .agg(F.max("cpu_percent").alias("cpu_percent"))
+        .withColumn("day_key", _day_key())
+        .repartition("day_key")
+    ).persist()
+    try:
+        write_batch(points, batch_id, f"{target}/points", partition_by=("day_key",))
+        # The days this batch touched: bounded by the span of one batch's data.
+        days = sorted(r[0] for r in points.select("day_key").distinct().collect())
+        if not days:
+            write_batch(spark.createDataFrame([], HOURLY), batch_id, f"{target}/updates")
+            return
+        touched = points.select(*SERIES, _utc_hour().alias("hour")).distinct()
+        log = read_batches(spark, f"{target}/points", POINTS).where(
+            F.col("day_key").isin(days) & (F.col("batch_id") <= batch_id)
+        )
+        distinct_points = log.groupBy(*SERIES, "ts").agg(F.max("cpu_percent").alias("cpu_percent"))
+        hourly = (
+            distinct_points.withColumn("hour", _utc_hour())
+            .join(touched, KEY, "left_semi")
+            .groupBy(*KEY)
+            .agg(F.avg("cpu_percent").alias("avg_cpu_percent"), F.count(F.lit(1)).alias("points"))
+        )
+        write_batch(hourly, batch_id, f"{target}/updates")
+    finally:
+        points.unpersist()
 
 
 def start(spark: SparkSession, source: str, target: str, checkpoint: str,
           available_now: bool = True, max_files_per_trigger: int | None = None):
-    hourly = hourly_means(stream_points(stream_files(spark, source, METRIC_SERIES, max_files_per_trigger)))
+    points = stream_points(stream_files(spark, source, METRIC_SERIES, max_files_per_trigger))
     writer = (
-        hourly.writeStream.outputMode("update")
+        points.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: write_batch(df, bid, f"{target}/updates"))
+        .foreachBatch(lambda df, bid: _process_batch(spark, df, bid, target))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -113,7 +118,7 @@ def read_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def compact_table(spark: SparkSession, target: str) -> int | None:
-    """Fold the upsert log into a new base so readers skip the batches before it."""
+    """Fold the hourly upsert log into a new base so readers skip the batches before it."""
     return compact(spark, f"{target}/updates", HOURLY, KEY)
 
 
