@@ -29,6 +29,11 @@ def export_rows():
     return rows
 
 
+def partition_filters(plan_text):
+    """The PartitionFilters lines of a formatted plan, joined."""
+    return "\n".join(line for line in plan_text.splitlines() if line.startswith("PartitionFilters:"))
+
+
 def loaded(spark, target):
     return [tuple(r) for r in ingest.read_billing_table(spark, target).collect()]
 
@@ -67,6 +72,29 @@ def test_a_run_stopped_before_its_commit_is_redone_without_repeats(spark, scratc
     assert not diff_rows(loaded(spark, scratch_dir), expected(spark, df))
 
 
+def test_readers_skip_an_uncommitted_run_by_partition_pruning(spark, scratch_dir, monkeypatch):
+    from tests.test_plans import formatted
+
+    df = billing(spark, export_rows())
+    assert ingest.ingest_billing(spark, df, scratch_dir, until=ts("2024-01-04 23:00")) == 1
+    first = loaded(spark, scratch_dir)
+    real_log = ingest._log
+
+    def stop_before_commit(spark_, path, run, low, high, status):
+        if status == "committed":
+            raise RuntimeError("driver lost")  # simulated stop between the data write and the commit
+        real_log(spark_, path, run, low, high, status)
+
+    monkeypatch.setattr(ingest, "_log", stop_before_commit)
+    with pytest.raises(RuntimeError):
+        ingest.ingest_billing(spark, df, scratch_dir)
+    assert glob.glob(os.path.join(scratch_dir, "data", "*", "ingest_run=2", "*.parquet"))
+    assert not diff_rows(loaded(spark, scratch_dir), first)
+    text = formatted(ingest.read_billing_table(spark, scratch_dir))
+    assert "(ingest_run#" in partition_filters(text)
+    assert "BroadcastExchange" not in text and "Join" not in text
+
+
 def listing(spark, vm_names, disk_names):
     return (
         instances(spark, [("p1", "zones/z1", [{"name": n, "id": i} for i, n in enumerate(vm_names)])]),
@@ -155,5 +183,5 @@ def test_cost_queries_on_the_loaded_table_prune_date_partitions(spark, scratch_d
     got = [tuple(r) for r in spend.cost_by_service(recent).collect()]
     want = [tuple(r) for r in spend.cost_by_service(lookback(df, "2024-01-08")).collect()]
     assert got == want
-    text = formatted(spend.cost_by_service(recent))
-    assert "PartitionFilters: [isnotnull(usage_date" in text and "(usage_date#" in text
+    filters = partition_filters(formatted(spend.cost_by_service(recent)))
+    assert "isnotnull(usage_date" in filters and "(usage_date#" in filters
