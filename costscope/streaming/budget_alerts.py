@@ -66,19 +66,20 @@ def _alerts_for_batch(spark: SparkSession, batch: DataFrame, batch_id: int, budg
                       target: str) -> None:
     batch = batch.withColumn("month", F.trunc("date", "month"))
     write_batch(batch, batch_id, f"{target}/days", partition_by=("month",))
-    # The (account, month) pairs this batch touched; the watermark bounds them to a few months.
-    touched = [(r[0], r[1]) for r in batch.select("billing_account_id", "month").distinct().collect()]
-    if not touched:
+    # The (account, month) pairs this batch touched stay on the cluster; only
+    # their months reach the driver, and the watermark bounds those to a few.
+    pairs = batch.select("billing_account_id", "month").distinct()
+    months = sorted(r[0] for r in pairs.select("month").distinct().collect())
+    if not months:
         write_batch(spark.createDataFrame([], ALERTS), batch_id, f"{target}/alerts")
         return
-    months = sorted({m for _, m in touched})
     # The day log is partitioned by month, so only the touched months are read.
     days = read_batches(spark, f"{target}/days", DAYS).where(
         F.col("month").isin(months) & (F.col("batch_id") <= batch_id)
     )
     days = latest_per_key(days, DAY_KEY).drop("month")
-    pairs = spark.createDataFrame(touched, "billing_account_id string, month date")
-    days = days.join(F.broadcast(pairs), (days.billing_account_id == pairs.billing_account_id)
+    pairs = broadcast_if_small(pairs)
+    days = days.join(pairs, (days.billing_account_id == pairs.billing_account_id)
                      & (F.trunc(days.date, "month") == pairs.month), "left_semi")
     scopes = broadcast_if_small(budget_scopes(budgets)).alias("s")
     d = days.alias("d")
@@ -94,7 +95,9 @@ def _alerts_for_batch(spark: SparkSession, batch: DataFrame, batch_id: int, budg
     crossings = threshold_crossings(_with_month_to_date(per_budget), budgets)
     earlier = read_batches(spark, f"{target}/alerts", ALERTS)
     if earlier is not None:
-        earlier = earlier.where(F.col("batch_id") < batch_id).select("budget", "month", "threshold")
+        earlier = earlier.where((F.col("batch_id") < batch_id) & F.col("month").isin(months)).select(
+            "budget", "month", "threshold"
+        )
         crossings = crossings.join(earlier, ["budget", "month", "threshold"], "left_anti")
     write_batch(crossings, batch_id, f"{target}/alerts")
 
