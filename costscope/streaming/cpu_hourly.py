@@ -70,11 +70,13 @@ def _day_key(ts: str = "ts"):
 
 
 def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
+    # Left hash-partitioned on (series, ts) by the aggregate, not on day_key:
+    # most of a micro-batch falls on the current day, and each task writes its
+    # own share of every day it holds.
     points = (
         batch.groupBy(*SERIES, "ts")
         .agg(F.max("cpu_percent").alias("cpu_percent"))
         .withColumn("day_key", _day_key())
-        .repartition("day_key")
     ).persist()
     try:
         write_batch(points, batch_id, f"{target}/points", partition_by=("day_key",))
