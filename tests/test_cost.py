@@ -242,3 +242,61 @@ def test_service_forecast_matches_a_least_squares_fit_per_service(spark, sf001):
         for i in range(7):
             day = dt.date(2027, 1, 1) + dt.timedelta(days=i)
             assert got[(s, day)] == pytest.approx(a + b * (day - start).days, rel=1e-6, abs=1e-6)
+
+
+def test_cost_anomaly_model_matches_a_numpy_fit_per_pair(spark, sf001):
+    import math
+    from collections import defaultdict
+    from decimal import ROUND_HALF_UP, Decimal
+
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from costscope.sources.tables import read_table
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    export = read_table(spark, sf001, "billing_export")
+    flat = export.where(F.col("usage_start_time").isNotNull()).select(
+        F.to_date("usage_start_time").alias("date"),
+        F.col("project.id").alias("project_id"),
+        F.col("service.description").alias("service"),
+        "cost",
+    )
+    days = defaultdict(lambda: [Decimal(0), 0])
+    for r in flat.collect():
+        cell = days[(r["project_id"], r["service"], r["date"])]
+        if r["cost"] is not None:
+            cell[0] += Decimal(repr(r["cost"])).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+        cell[1] += 1
+    pairs = defaultdict(list)
+    for (project, service, date), (cost, n) in days.items():
+        pairs[(project, service)].append((date, float(cost), float(n)))
+    ridge, cutoff = 1e-6, anomalies.CHI2_2DOF_999
+    want = {}
+    for (project, service), rows in pairs.items():
+        if len(rows) < 14:
+            continue
+        xy = np.array([[x, y] for _, x, y in rows])
+        mx, my = xy.mean(axis=0)
+        cov = np.cov(xy, rowvar=False, ddof=1)
+        a = cov[0, 0] + ridge * (mx * mx + 1.0)
+        c = cov[1, 1] + ridge * (my * my + 1.0)
+        b = cov[0, 1]
+        det = a * c - b * b
+        for date, x, y in rows:
+            dx, dy = x - mx, y - my
+            d2 = None if det == 0 else (c * dx * dx - 2 * b * dx * dy + a * dy * dy) / det
+            want[(date, project, service)] = d2
+    got = {
+        (r["date"], r["project_id"], r["service"]): (r["distance2"], r["is_anomaly"])
+        for r in anomalies.cost_anomaly_model(export).collect()
+    }
+    assert set(got) == set(want) and len(want) > 100
+    for key, d2 in want.items():
+        g, flagged = got[key]
+        if d2 is None:
+            assert g is None and not flagged
+            continue
+        assert math.isclose(g, d2, rel_tol=1e-6, abs_tol=1e-6), key
+        if abs(d2 - cutoff) > 1e-6 * cutoff:
+            assert flagged == (d2 > cutoff), key
