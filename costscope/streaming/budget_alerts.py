@@ -31,7 +31,15 @@ from costscope.operators.budgets import (
     threshold_crossings,
 )
 from costscope.schemas import BILLING_EXPORT
-from costscope.streaming.common import latest_per_key, read_batches, run_to_completion, stream_files, write_batch
+from costscope.streaming.common import (
+    batches_since_base,
+    compact,
+    read_batches,
+    read_latest,
+    run_to_completion,
+    stream_files,
+    write_batch,
+)
 
 DAYS = "billing_account_id string, project_entry string, date date, spend decimal(30,6), month date"
 ALERTS = ("budget string, month date, threshold decimal(5,4), crossed_on date, spend_usd double, "
@@ -73,11 +81,11 @@ def _alerts_for_batch(spark: SparkSession, batch: DataFrame, batch_id: int, budg
     if not months:
         write_batch(spark.createDataFrame([], ALERTS), batch_id, f"{target}/alerts")
         return
-    # The day log is partitioned by month, so only the touched months are read.
-    days = read_batches(spark, f"{target}/days", DAYS).where(
-        F.col("month").isin(months) & (F.col("batch_id") <= batch_id)
-    )
-    days = latest_per_key(days, DAY_KEY).drop("month")
+    # The day log and its compacted base are partitioned by month, so only
+    # the touched months are read.
+    days = read_latest(
+        spark, f"{target}/days", DAYS, DAY_KEY, where=F.col("month").isin(months), upto_batch=batch_id
+    ).drop("month")
     pairs = broadcast_if_small(pairs)
     days = days.join(pairs, (days.billing_account_id == pairs.billing_account_id)
                      & (F.trunc(days.date, "month") == pairs.month), "left_semi")
@@ -122,9 +130,17 @@ def read_alerts(spark: SparkSession, target: str) -> DataFrame:
     return log
 
 
+def compact_days(spark: SparkSession, target: str) -> int | None:
+    """Fold the day log's batches so far into a month-partitioned base of the latest totals."""
+    return compact(spark, f"{target}/days", DAYS, DAY_KEY, partition_by=("month",))
+
+
 def run_available(spark: SparkSession, source: str, budgets: DataFrame, target: str,
-                  checkpoint: str | None = None, lateness: str = "35 days") -> DataFrame:
+                  checkpoint: str | None = None, lateness: str = "35 days", compact_every: int = 100) -> DataFrame:
+    """Process every file available now, compact the day log when ``compact_every`` batches piled up."""
     # The checkpoint lives beside the table it feeds, so state and output always travel together.
     checkpoint = checkpoint or f"{target}/_checkpoint"
     run_to_completion(start(spark, source, budgets, target, checkpoint, lateness))
+    if batches_since_base(spark, f"{target}/days", DAYS) >= compact_every:
+        compact_days(spark, target)
     return read_alerts(spark, target)

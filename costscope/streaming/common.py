@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,32 +64,48 @@ def _base_root(log_path: str) -> str:
     return log_path.rstrip("/") + "_base"
 
 
-def read_latest(spark: SparkSession, log_path: str, schema: str, keys: list[str]) -> DataFrame | None:
-    """The current value of every key: the newest compacted base plus the batches after it."""
+def read_latest(spark: SparkSession, log_path: str, schema: str, keys: list[str], where: Column | None = None,
+                upto_batch: int | None = None) -> DataFrame | None:
+    """The current value of every key: the newest compacted base plus the batches after it.
+
+    ``where`` filters base and batches before the latest row per key is
+    taken, so a filter on a partition column prunes files.  With
+    ``upto_batch`` the value is the one after that batch: later batches and
+    bases are ignored, which keeps a replayed batch from seeing its future.
+    """
     log = read_batches(spark, log_path, schema)
+    upto, bases = None, None
     try:
         bases = spark.read.schema(schema + ", upto bigint").parquet(_base_root(log_path))
+        if upto_batch is not None:
+            bases = bases.where(F.col("upto") <= upto_batch)
         upto = bases.agg(F.max("upto")).first()[0]
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
             raise
-        upto = None
+    if log is not None and upto_batch is not None:
+        log = log.where(F.col("batch_id") <= upto_batch)
     if upto is None:
-        return None if log is None else latest_per_key(log, keys)
+        if log is None:
+            return None
+        return latest_per_key(log if where is None else log.where(where), keys)
     base = bases.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
     newer = log.where(F.col("batch_id") > upto) if log is not None else None
-    return latest_per_key(base if newer is None else base.unionByName(newer), keys)
+    rows = base if newer is None else base.unionByName(newer)
+    return latest_per_key(rows if where is None else rows.where(where), keys)
 
 
-def compact(spark: SparkSession, log_path: str, schema: str, keys: list[str]) -> int | None:
+def compact(spark: SparkSession, log_path: str, schema: str, keys: list[str],
+            partition_by: tuple[str, ...] = ()) -> int | None:
     """Write the current value of every key as a new base covering all batches so far.
 
     Readers then read that base and only the batches after it.  The base of
-    batches up to B is written under ``upto=B`` with dynamic partition
-    overwrite, so a repeated or interrupted compaction writes the same
-    partition again.  Old batch partitions are left in place (their removal
-    is a retention decision for the storage), but readers no longer scan them.
-    Returns B, or None when there is nothing to compact.
+    batches up to B is written under ``upto=B`` (then ``partition_by``, so
+    readers filtering those columns prune the base too) with dynamic
+    partition overwrite, so a repeated or interrupted compaction writes the
+    same partition again.  Old batch partitions are left in place (their
+    removal is a retention decision for the storage), but readers no longer
+    scan them.  Returns B, or None when there is nothing to compact.
     """
     log = read_batches(spark, log_path, schema)
     if log is None:
@@ -97,12 +113,12 @@ def compact(spark: SparkSession, log_path: str, schema: str, keys: list[str]) ->
     upto = log.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
-    current = read_latest(spark, log_path, schema, keys)
+    current = read_latest(spark, log_path, schema, keys, upto_batch=upto)
     (
         current.withColumn("upto", F.lit(upto).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("upto")
+        .partitionBy("upto", *partition_by)
         .parquet(_base_root(log_path))
     )
     return upto

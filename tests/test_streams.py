@@ -128,3 +128,28 @@ def test_compaction_keeps_the_table_and_later_batches_apply_on_top(spark, scratc
     got = daily_service_cost.run_available(spark, src, target, cp, compact_every=1)
     assert [r["daily_cost"] for r in got.collect()] == [10.0]
     assert glob.glob(os.path.join(target, "updates_base", "upto=3"))
+
+
+def test_budget_stream_with_a_compacted_day_log_equals_batch(spark, scratch_dir):
+    # The late January row arrives after January's days were compacted; it
+    # crosses 100% after the days that crossed 50% and 90%.
+    by_file = [
+        [{"start": "2024-01-10 10:00", "cost": 55.0}],
+        [{"start": "2024-01-20 10:00", "cost": 40.0}, {"start": "2024-02-01 10:00", "cost": 20.0}],
+        [{"start": "2024-02-02 10:00", "cost": 35.0}, {"start": "2024-01-25 12:00", "cost": 10.0}],
+        [{"start": "2024-02-03 10:00", "cost": 50.0}],
+    ]
+    bud = budgets(spark, [{"budget": "b", "amount": 100}])
+    src = os.path.join(scratch_dir, "billing_export")
+    target, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+    for rows in by_file:
+        append_files([billing(spark, rows)], src)
+        budget_alerts.run_available(spark, src, bud, target, cp, compact_every=1)
+    assert glob.glob(os.path.join(target, "days_base", "upto=*", "month=2024-02-01"))
+    want = rows_of(batch_budgets.budget_threshold_alerts(billing(spark, [r for f in by_file for r in f]), bud))
+    assert len(want) == 6
+    got = rows_of(budget_alerts.read_alerts(spark, target).drop("batch_id"))
+    assert not diff_rows(got, want)
+    drop_last_commit(cp)
+    budget_alerts.run_available(spark, src, bud, target, cp, compact_every=1)
+    assert not diff_rows(rows_of(budget_alerts.read_alerts(spark, target).drop("batch_id")), want)
