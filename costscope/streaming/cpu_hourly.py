@@ -86,8 +86,20 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target:
             write_batch(spark.createDataFrame([], HOURLY), batch_id, f"{target}/updates")
             return
         touched = points.select(*SERIES, _utc_hour().alias("hour")).distinct()
+        # The hours this batch touched lie within [first hour, last hour + 1h);
+        # bounding ts by them lets Parquet statistics skip earlier batches'
+        # files of the same day.  Only two numbers reach the driver.
+        lo, hi = points.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+        if lo is None:
+            write_batch(spark.createDataFrame([], HOURLY), batch_id, f"{target}/updates")
+            return
+        hour = 3_600_000_000
+        lo, hi = lo // hour * hour, (hi // hour + 1) * hour
         log = read_batches(spark, f"{target}/points", POINTS).where(
-            F.col("day_key").isin(days) & (F.col("batch_id") <= batch_id)
+            F.col("day_key").isin(days)
+            & (F.col("batch_id") <= batch_id)
+            & (F.col("ts") >= F.timestamp_micros(F.lit(lo)))
+            & (F.col("ts") < F.timestamp_micros(F.lit(hi)))
         )
         distinct_points = log.groupBy(*SERIES, "ts").agg(F.max("cpu_percent").alias("cpu_percent"))
         hourly = (
