@@ -69,7 +69,9 @@ def read_latest(spark: SparkSession, log_path: str, schema: str, keys: list[str]
     """The current value of every key: the newest compacted base plus the batches after it.
 
     ``where`` filters base and batches before the latest row per key is
-    taken, so a filter on a partition column prunes files.  With
+    taken, so a filter on a partition column prunes files; it must test only
+    values that are the same in every version of a key (such as a month
+    derived from a date in the key).  With
     ``upto_batch`` the value is the one after that batch: later batches and
     bases are ignored, which keeps a replayed batch from seeing its future.
     """
