@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costscope.llm.automaton import SuffixAutomaton
+from costscope.llm.bitmap import collect_bitmap, marked, slot
 from costscope.llm.groups import whole_groups
 from costscope.llm.storage import stored
 from costscope.llm.text import Words, mix, range_hashes, slices, split_words
@@ -71,6 +72,21 @@ def _anchors(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.select(_ID, "text").mapInArrow(find, f"anchor bigint, {_ID} bigint")
 
 
+def _rows_marked(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``docs`` whose id may be among ``ids``, and all others."""
+    bitmap = docs.sparkSession.sparkContext.broadcast(collect_bitmap(ids, _ID))
+
+    def chosen(wanted: bool) -> DataFrame:
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = marked(bitmap.value, batch["_slot"].to_numpy()) == wanted
+                yield batch.filter(pa.array(rows)).drop_columns("_slot")
+
+        return docs.withColumn("_slot", slot(_ID)).mapInArrow(choose, docs.schema)
+
+    return chosen(True), chosen(False)
+
+
 def _candidates(docs: DataFrame, anchors: DataFrame, min_words: int) -> DataFrame:
     """Passages at repeated anchors: one row per document and distinct passage, with all places where it begins."""
 
@@ -98,8 +114,8 @@ def _candidates(docs: DataFrame, anchors: DataFrame, min_words: int) -> DataFram
             )
 
     repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    by_doc = anchors.join(repeated, "anchor", "left_semi").groupBy(_ID).agg(F.collect_set("anchor").alias("anchors"))
-    joined = docs.select(_ID, "text").join(by_doc, _ID)
+    by_doc = stored(anchors.join(repeated, "anchor", "left_semi").groupBy(_ID).agg(F.collect_set("anchor").alias("anchors")))
+    joined = _rows_marked(docs.select(_ID, "text"), by_doc)[0].join(by_doc, _ID)
     return joined.mapInArrow(cut, f"anchor bigint, passage string, {_ID} bigint, places array<int>").withColumn("passage_id", F.xxhash64("anchor", "passage"))
 
 
@@ -151,9 +167,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
     ``doc_id`` must share their text.
     """
     rows = docs.withColumn(_ID, F.coalesce("doc_id", F.xxhash64("text")))
-    anchors = stored(_anchors(rows, min_words))
-    candidates = stored(_candidates(rows, anchors, min_words))
-    places = (
+    candidates = stored(_candidates(rows, _anchors(rows, min_words), min_words))
+    places = stored(
         candidates.select("passage_id", _ID, "places").join(_repeated_windows(candidates, min_words), "passage_id")
         .groupBy(_ID).agg(F.collect_list(F.struct("places", "windows")).alias("_found"))
     )
@@ -187,4 +202,6 @@ def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*arrays, pa.array(words.counts), pa.array(n_removed)], [*columns, "n_words", "n_removed"])
 
     schema = docs.select(columns).withColumns({"n_words": F.lit(0).cast("bigint"), "n_removed": F.lit(0).cast("bigint")}).schema
-    return rows.select(*columns, _ID).join(places, _ID, "left").mapInArrow(cut, schema)
+    touched, whole = _rows_marked(rows.select(*columns, _ID), places)
+    nothing = F.lit(None).cast(places.schema["_found"].dataType)
+    return touched.join(places, _ID, "left").mapInArrow(cut, schema).union(whole.withColumn("_found", nothing).mapInArrow(cut, schema))
