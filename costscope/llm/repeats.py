@@ -113,7 +113,7 @@ def _candidates(docs: DataFrame, anchors: DataFrame, min_words: int) -> DataFram
                 ["anchor", "passage", _ID, "places"],
             )
 
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    repeated = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
     by_doc = stored(anchors.join(repeated, "anchor", "left_semi").groupBy(_ID).agg(F.collect_set("anchor").alias("anchors")))
     joined = _rows_marked(docs.select(_ID, "text"), by_doc)[0].join(by_doc, _ID)
     return joined.mapInArrow(cut, f"anchor bigint, passage string, {_ID} bigint, places array<int>").withColumn("passage_id", F.xxhash64("anchor", "passage"))
