@@ -27,7 +27,7 @@ STEPS = 20
 
 def n_words(text: str = "text") -> Column:
     """Number of words between ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S++")), F.lit(0)).cast("bigint")
 
 
 def _exponent(shares: DataFrame, entropy: float, max_passes: float) -> float:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costscope.llm import languages, mixing, packing, ppm, quality, repeats, simhash
+from costscope.llm import languages, licenses, mixing, packing, ppm, quality, repeats, simhash
 from costscope.sources.tables import table_path
 
 
@@ -67,3 +67,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and in which order a more even mix of sources uses every document."""
     mixed = mixing.mix_sources(_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "source", mixing.n_words().alias("n_words"), "pass", "place")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and labels of every document."""
+    return licenses.scan_licenses(_table(spark, data_dir, "documents"))
