@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costscope.llm import languages, licenses, mixing, packing, ppm, quality, repeats, simhash
+from costscope.llm import languages, licenses, mixing, neighbours, packing, ppm, quality, repeats, simhash
 from costscope.sources.tables import table_path
 
 
@@ -72,3 +72,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and labels of every document."""
     return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings, by inner product, of every twentieth."""
+    index = neighbours.build_index(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", copies=21)
+    asked = _table(spark, data_dir, "embeddings").where("vec_id % 20 = 0")
+    queries = neighbours.usable(asked, "vec_id", "embedding").select(F.col("id").alias("query_id"), "vector")
+    return neighbours.search_index(index, queries, k=20).withColumnRenamed("id", "vec_id")
