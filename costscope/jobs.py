@@ -491,7 +491,8 @@ def idle_report(spark, d, clock=DEFAULT_CLOCK):
     path = job_dir(spark, "idle_report", d)
     docs = reports.idle_report(_projects(spark, d), *_findings(spark, d, clock), clock.fleet_as_of)
     reports.write_idle_reports(docs, path)
-    return reports.read_idle_reports(spark, path)
+    listed = _projects(spark, d).select("project_id").distinct()
+    return reports.read_idle_reports(spark, path).join(listed, "project_id", "left_semi")
 
 
 # ------------------------------------------------------------ ingestion

@@ -34,7 +34,7 @@ def service_cost_stats(recent: DataFrame) -> DataFrame:
     d = daily_service_cost_exact(recent)
     return d.groupBy("service").agg(
         F.count(F.lit(1)).alias("days"),
-        F.avg("daily_cost").cast("double").alias("avg_cost"),
+        (F.sum("daily_cost").cast("double") / F.count("daily_cost")).alias("avg_cost"),
         F.stddev_samp(F.col("daily_cost").cast("double")).alias("stddev_cost"),
     )
 
@@ -53,7 +53,8 @@ def zscores_from_daily(daily: DataFrame) -> DataFrame:
     d = rounded_daily(daily).where(F.col("service").isNotNull())
     w = Window.partitionBy("service")
     cost = F.col("daily_cost").cast("double")
-    d = d.withColumn("avg_cost", F.avg("daily_cost").over(w).cast("double")).withColumn(
+    mean = F.sum("daily_cost").over(w).cast("double") / F.count("daily_cost").over(w)
+    d = d.withColumn("avg_cost", mean).withColumn(
         "sd", F.stddev_samp(cost).over(w)
     )
     return d.select(
@@ -146,14 +147,15 @@ CHI2_2DOF_999 = 13.815510557964274
 
 
 def cost_anomaly_model(
-    export: DataFrame, min_days: int = 14, cutoff: float = CHI2_2DOF_999, ridge: float = 1e-6
+    export: DataFrame, min_days: int = 16, cutoff: float = CHI2_2DOF_999, ridge: float = 1e-6
 ) -> DataFrame:
     """Learn a bivariate Gaussian of normal daily activity per (project, service).
 
     Features per day are the day's cost and its number of billing rows, so a
     day is unusual when cost and volume move together in a way the pair has
     not shown before (a price change at unchanged volume, or a burst of
-    usage).  For every pair with at least ``min_days`` days the model is the
+    usage).  A day among n can be at most (n - 1)**2 / n away from a model that
+    includes it, so fewer than 16 days could never reach the default cut-off.  For every pair with at least ``min_days`` days the model is the
     mean vector and sample covariance of those days, with a small ridge on
     the diagonal so that a constant feature does not make it singular.  Each
     day is scored by its squared Mahalanobis distance and flagged above

@@ -72,23 +72,26 @@ def daily_account_spend(export: DataFrame) -> DataFrame:
     )
 
 
+def spend_in_scope(daily: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Sum ``daily_account_spend`` rows per (budget, UTC date).
+
+    Budgets that list projects are joined on account and project; budgets of a
+    whole account on the account, after its projects are summed per day.
+    """
+    scopes = budget_scopes(budgets)
+    listed = broadcast_if_small(scopes.where(~F.col("account_wide")).drop("account_wide"))
+    wide = broadcast_if_small(scopes.where("account_wide").drop("account_wide", "project_entry"))
+    by_account = daily.groupBy("billing_account_id", "date").agg(F.sum("spend").alias("spend"))
+    columns = ["budget", "amount_usd", "date", "spend"]
+    in_scope = daily.join(listed, ["billing_account_id", "project_entry"]).select(columns).union(
+        by_account.join(wide, "billing_account_id").select(columns)
+    )
+    return in_scope.groupBy("budget", "amount_usd", "date").agg(F.sum("spend").cast(SUM).alias("spend"))
+
+
 def budget_daily_spend(export: DataFrame, budgets: DataFrame) -> DataFrame:
     """Exact in-scope spend per (budget, UTC date) with the budget's amount."""
-    daily = daily_account_spend(export)
-    scopes = broadcast_if_small(budget_scopes(budgets))
-    d, s = daily.alias("d"), scopes.alias("s")
-    cond = (F.col("d.billing_account_id") == F.col("s.billing_account_id")) & (
-        F.col("s.account_wide") | (F.col("d.project_entry") == F.col("s.project_entry"))
-    )
-    return (
-        d.join(s, cond)
-        .groupBy(
-            F.col("s.budget").alias("budget"),
-            F.col("s.amount_usd").alias("amount_usd"),
-            F.col("d.date").alias("date"),
-        )
-        .agg(F.sum("d.spend").cast(SUM).alias("spend"))
-    )
+    return spend_in_scope(daily_account_spend(export), budgets)
 
 
 def _with_month_to_date(daily: DataFrame) -> DataFrame:
@@ -184,9 +187,12 @@ def budget_forecast_alerts(export: DataFrame, budgets: DataFrame, as_of: dt.date
     elapsed = (a - first).days
     nxt = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     month_days = (nxt - first).days
-    d = budget_daily_spend(export, budgets).where(
-        (F.col("date") >= F.lit(first)) & (F.col("date") < F.lit(a))
+    midnight = dt.time(tzinfo=dt.timezone.utc)
+    month = export.where(
+        (F.col("usage_start_time") >= F.lit(dt.datetime.combine(first, midnight)))
+        & (F.col("usage_start_time") < F.lit(dt.datetime.combine(a, midnight)))
     )
+    d = budget_daily_spend(month, budgets)
     mtd = d.groupBy("budget").agg(F.sum("spend").cast(SUM).alias("mtd"))
     t = budget_thresholds(budgets, "FORECASTED_SPEND")
     b = budgets.select("budget", "amount_usd").join(t, "budget").join(mtd, "budget", "left")
@@ -219,13 +225,10 @@ def unbudgeted_project_spend(export: DataFrame, budgets: DataFrame) -> DataFrame
         .agg(F.sum(money("cost")).alias("spend"))
         .withColumn("project_entry", F.concat(F.lit("projects/"), F.col("project_number")))
     )
-    scopes = broadcast_if_small(
-        budget_scopes(budgets).select("billing_account_id", "account_wide", "project_entry").distinct()
-    )
-    s, c = spend.alias("s"), scopes.alias("c")
-    cond = (F.col("s.billing_account_id") == F.col("c.billing_account_id")) & (
-        F.col("c.account_wide") | (F.col("s.project_entry") == F.col("c.project_entry"))
-    )
-    return s.join(c, cond, "left_anti").select(
+    scopes = budget_scopes(budgets)
+    wide = broadcast_if_small(scopes.where("account_wide").select("billing_account_id").distinct())
+    listed = broadcast_if_small(scopes.where(~F.col("account_wide")).select("billing_account_id", "project_entry").distinct())
+    uncovered = spend.join(wide, "billing_account_id", "left_anti").join(listed, ["billing_account_id", "project_entry"], "left_anti")
+    return uncovered.select(
         "month", "billing_account_id", "project_id", "project_number", cents("spend").alias("spend_usd")
     )

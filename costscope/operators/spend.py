@@ -328,10 +328,10 @@ def sku_unit_cost_daily(export: DataFrame) -> DataFrame:
     )
 
 
-def distinct_skus_approx(export: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def distinct_skus_approx(export: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct SKU ids per project and UTC month.
 
-    Uses a mergeable HLL sketch (about 1.6% relative error at lgConfigK=12),
+    Uses a mergeable HLL sketch (about 0.8% relative error at lgConfigK=14),
     so each task keeps a fixed-size sketch per group instead of the set of
     ids; for small counts the sketch holds the ids themselves and is exact.
     """
@@ -353,8 +353,3 @@ def credits_by_type(export: DataFrame) -> DataFrame:
         .groupBy("month", F.col("cr.type").alias("type"), F.col("cr.name").alias("name"))
         .agg(cents(F.sum(money("cr.amount"))).alias("amount"), F.count(F.lit(1)).alias("credits"))
     )
-
-
-def row_credits(export: DataFrame) -> DataFrame:
-    """The export with ``credits_total``, the exact sum of each row's credits."""
-    return export.withColumn("credits_total", credits_total("credits"))

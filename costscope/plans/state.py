@@ -43,13 +43,9 @@ def vm_scheduler_run(spark: SparkSession, scoped_instances: DataFrame, run_at: d
     summary = schedule_summary(scoped_instances, at, policy).select(
         "*", F.lit(at).alias("run_at"), F.lit(tag).alias("run")
     )
+    # The run's own folder is overwritten, so a rerun without any action replaces earlier rows too.
     for df, sub in ((actions, "actions"), (summary, "summary")):
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run")
-            .parquet(f"{target}/{sub}")
-        )
+        df.drop("run").write.mode("overwrite").parquet(f"{target}/{sub}/run={tag}")
     return read_scheduler_log(spark, target).where(F.col("run") == tag).drop("run")
 
 
@@ -132,5 +128,6 @@ def inventory_state_merge(spark: SparkSession, scoped_instances: DataFrame, scop
             .alias("deleted_at"),
         )
     out = f"{target}/state/version={version + 1}"
-    merged.write.mode("errorifexists").parquet(out)
+    # A run that stopped half-way may have left a folder without rows; it is written anew.
+    merged.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).withColumn("is_deleted", F.col("deleted_at").isNotNull())

@@ -1,9 +1,10 @@
 """Budget threshold alerts raised continuously as billing rows arrive.
 
 The stream reduces billing rows to exact spend per (billing account,
-project, UTC day) in its state store, bounded by a watermark on usage time:
-rows later than ``lateness`` behind the newest usage time seen may be
-dropped, and the state of days beyond it is released.  Each micro-batch:
+project, UTC day) in its state store, which holds one row for each.  Usage
+times may lie in the future, so they don't bound lateness; instead, a row
+exported more than ``lateness`` after its usage began is kept out of the totals
+and written to ``late`` for review.  Each micro-batch:
 
 1. writes the changed day totals to the upsert log ``days`` under its batch id;
 2. reads the latest day totals of the (account, month) pairs it touched;
@@ -20,18 +21,19 @@ alerts again and nothing twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costscope.functions import money, utc_date
 from costscope.operators.budgets import (
     _with_month_to_date,
     broadcast_if_small,
-    budget_scopes,
+    daily_account_spend,
+    spend_in_scope,
     threshold_crossings,
 )
 from costscope.schemas import BILLING_EXPORT
 from costscope.streaming.common import (
+    FILES_PER_BATCH,
     batches_since_base,
     compact,
     read_batches,
@@ -41,25 +43,22 @@ from costscope.streaming.common import (
     write_batch,
 )
 
+LATENESS = "90 days"
+
 DAYS = "billing_account_id string, project_entry string, date date, spend decimal(30,6), month date"
 ALERTS = ("budget string, month date, threshold decimal(5,4), crossed_on date, spend_usd double, "
           "amount_usd double")
 DAY_KEY = ["billing_account_id", "project_entry", "date"]
 
 
-def day_totals(billing: DataFrame, lateness: str = "35 days") -> DataFrame:
-    """Streaming exact spend per (account, project entry, UTC day) under a watermark."""
-    return (
-        billing.where(F.col("usage_start_time").isNotNull())
-        .withWatermark("usage_start_time", lateness)
-        .groupBy(
-            "billing_account_id",
-            F.concat(F.lit("projects/"), F.col("project.number")).alias("project_entry"),
-            F.window("usage_start_time", "1 day").alias("w"),
-        )
-        .agg(F.sum(money("cost")).alias("spend"))
-        .select("billing_account_id", "project_entry", utc_date("w.start").alias("date"), "spend")
-    )
+def is_late(lateness: str = LATENESS) -> Column:
+    """Whether a billing row was exported more than ``lateness`` after its usage began."""
+    return F.coalesce(F.col("export_time") > F.col("usage_start_time") + F.expr(f"interval {lateness}"), F.lit(False))
+
+
+def day_totals(billing: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Streaming exact spend per (account, project entry, UTC day) of all rows that aren't late."""
+    return daily_account_spend(billing.where(~is_late(lateness)))
 
 
 def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, budgets: DataFrame, target: str) -> None:
@@ -75,7 +74,7 @@ def _alerts_for_batch(spark: SparkSession, batch: DataFrame, batch_id: int, budg
     batch = batch.withColumn("month", F.trunc("date", "month"))
     write_batch(batch, batch_id, f"{target}/days", partition_by=("month",))
     # The (account, month) pairs this batch touched stay on the cluster; only
-    # their months reach the driver, and the watermark bounds those to a few.
+    # their months reach the driver.
     pairs = batch.select("billing_account_id", "month").distinct()
     months = sorted(r[0] for r in pairs.select("month").distinct().collect())
     if not months:
@@ -89,18 +88,7 @@ def _alerts_for_batch(spark: SparkSession, batch: DataFrame, batch_id: int, budg
     pairs = broadcast_if_small(pairs)
     days = days.join(pairs, (days.billing_account_id == pairs.billing_account_id)
                      & (F.trunc(days.date, "month") == pairs.month), "left_semi")
-    scopes = broadcast_if_small(budget_scopes(budgets)).alias("s")
-    d = days.alias("d")
-    cond = (F.col("d.billing_account_id") == F.col("s.billing_account_id")) & (
-        F.col("s.account_wide") | (F.col("d.project_entry") == F.col("s.project_entry"))
-    )
-    per_budget = (
-        d.join(scopes, cond)
-        .groupBy(F.col("s.budget").alias("budget"), F.col("s.amount_usd").alias("amount_usd"),
-                 F.col("d.date").alias("date"))
-        .agg(F.sum("d.spend").cast("decimal(30,6)").alias("spend"))
-    )
-    crossings = threshold_crossings(_with_month_to_date(per_budget), budgets)
+    crossings = threshold_crossings(_with_month_to_date(spend_in_scope(days, budgets)), budgets)
     earlier = read_batches(spark, f"{target}/alerts", ALERTS)
     if earlier is not None:
         earlier = earlier.where((F.col("batch_id") < batch_id) & F.col("month").isin(months)).select(
@@ -111,7 +99,7 @@ def _alerts_for_batch(spark: SparkSession, batch: DataFrame, batch_id: int, budg
 
 
 def start(spark: SparkSession, source: str, budgets: DataFrame, target: str, checkpoint: str,
-          lateness: str = "35 days", available_now: bool = True, max_files_per_trigger: int | None = None):
+          lateness: str = LATENESS, available_now: bool = True, max_files_per_trigger: int = FILES_PER_BATCH):
     totals = day_totals(stream_files(spark, source, BILLING_EXPORT, max_files_per_trigger), lateness)
     writer = (
         totals.writeStream.outputMode("update")
@@ -122,6 +110,15 @@ def start(spark: SparkSession, source: str, budgets: DataFrame, target: str, che
     return writer.start()
 
 
+def start_late_rows(spark: SparkSession, source: str, target: str, checkpoint: str,
+                    lateness: str = LATENESS, available_now: bool = True):
+    """Append the rows that are too late for the totals to ``late``."""
+    late = stream_files(spark, source, BILLING_EXPORT).where(is_late(lateness))
+    writer = late.writeStream.format("parquet").option("path", f"{target}/late").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
+    return writer.start()
+
+
 def read_alerts(spark: SparkSession, target: str) -> DataFrame:
     """Every alert raised so far, with the batch that raised it."""
     log = read_batches(spark, f"{target}/alerts", ALERTS)
@@ -136,11 +133,12 @@ def compact_days(spark: SparkSession, target: str) -> int | None:
 
 
 def run_available(spark: SparkSession, source: str, budgets: DataFrame, target: str,
-                  checkpoint: str | None = None, lateness: str = "35 days", compact_every: int = 100) -> DataFrame:
+                  checkpoint: str | None = None, lateness: str = LATENESS, compact_every: int = 100) -> DataFrame:
     """Process every file available now, compact the day log when ``compact_every`` batches piled up."""
     # The checkpoint lives beside the table it feeds, so state and output always travel together.
     checkpoint = checkpoint or f"{target}/_checkpoint"
     run_to_completion(start(spark, source, budgets, target, checkpoint, lateness))
+    run_to_completion(start_late_rows(spark, source, target, f"{checkpoint}_late", lateness))
     if batches_since_base(spark, f"{target}/days", DAYS) >= compact_every:
         compact_days(spark, target)
     return read_alerts(spark, target)

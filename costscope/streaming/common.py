@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None,
+#: Files that one micro-batch reads at most, so that a first catch-up is cut into batches.
+FILES_PER_BATCH = 1000
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = FILES_PER_BATCH,
                  fmt: str = "parquet") -> DataFrame:
-    """Read a dataset as a stream of files.
+    """Read a dataset, a directory of files or a single file, as a stream of files.
 
-    ``path`` may be a directory of files or a single file; a trailing glob
-    lets both be watched for new files with the same name prefix.
+    Spark streams a single file only through a pattern; this one matches the
+    dataset's own name and no other.
     """
-    reader = spark.readStream.schema(schema).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path.rstrip("/") + "*")
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.load(f"{folder}/{{{name}}}" if folder else f"{{{name}}}")
 
 
 def write_batch(df: DataFrame, batch_id: int, target: str, partition_by: tuple[str, ...] = ()) -> None:

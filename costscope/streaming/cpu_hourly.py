@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from costscope.schemas import METRIC_SERIES
 from costscope.sources.metrics import CPU_METRIC
 from costscope.streaming.common import (
+    FILES_PER_BATCH,
     batches_since_base,
     compact,
     read_batches,
@@ -114,7 +115,7 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target:
 
 
 def start(spark: SparkSession, source: str, target: str, checkpoint: str,
-          available_now: bool = True, max_files_per_trigger: int | None = None):
+          available_now: bool = True, max_files_per_trigger: int = FILES_PER_BATCH):
     points = stream_points(stream_files(spark, source, METRIC_SERIES, max_files_per_trigger))
     writer = (
         points.writeStream.outputMode("append")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from costscope.functions import cents, money, utc_date
 from costscope.schemas import BILLING_EXPORT
 from costscope.streaming.common import (
+    FILES_PER_BATCH,
     batches_since_base,
     compact,
     read_latest,
@@ -36,7 +37,7 @@ def daily_totals(billing: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, source: str, target: str, checkpoint: str,
-          available_now: bool = True, max_files_per_trigger: int | None = None):
+          available_now: bool = True, max_files_per_trigger: int = FILES_PER_BATCH):
     """Start the stream; totals go to the upsert log ``target/updates``."""
     totals = daily_totals(stream_files(spark, source, BILLING_EXPORT, max_files_per_trigger))
     writer = (

@@ -35,7 +35,7 @@ def normalise(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def same_value(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
+def same_value(a, b, rel=1e-9, abs_tol=1e-12) -> bool:
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is None and b is None

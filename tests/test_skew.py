@@ -95,7 +95,7 @@ def exchanges_without_partial_step(df) -> list[str]:
         spend.daily_spend_trend,
         spend.daily_service_cost,
         invoices.invoice_month_totals,
-        invoices._fingerprint_summary,
+        invoices.billing_repeated_rows,
     ],
     ids=lambda f: f.__name__,
 )
