@@ -9,8 +9,10 @@ bounded, at the price of a few unfilled sequences per block.
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from tokenizers import Tokenizer
 
 from costscope.llm.text import slices, text_bytes
 
-BLOCK_TOKENS = 1 << 23
+BLOCK_TOKENS = 1 << 22
 
 #: Words whose tokens a worker remembers.
 CACHED_WORDS = 300_000
@@ -29,22 +31,47 @@ CACHED_WORDS = 300_000
 class WordTokenizer:
     """Encodes texts word by word and remembers the words.
 
-    Exact for tokenizers that drop white space and map A-Z to a-z, as these never
-    join two words: a text's tokens are those of its words in a row.
+    Exact for tokenizers that drop white space, map A-Z to a-z, part letters from
+    marks, and end the last token of each part with ``</w>``: a text's tokens are
+    then those of its words in a row.
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
+        self.last = np.array([x.endswith("</w>") for x, _ in sorted(self.tokenizer.get_vocab().items(), key=lambda x: x[1])])
         self.known: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
+        """Make sure that the tokens of all ``words`` are known."""
         if len(self.known) + len(words) > CACHED_WORDS:
             self.known.clear()
-        new = [x for x in words if x not in self.known]
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([x.decode() for x in part], add_special_tokens=False)
-            self.known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(part, encoded))
+        known = self.known
+        new = [x for x in words if x not in known]
+        # A mark after a letter is a token of its own, so the word before it can be shared.
+        marked = [x for x in new if x[-1] in b".," and x[-2:-1].isalpha()]
+        plain = {x[:-1] if x[-1] in b".," and x[-2:-1].isalpha() else x for x in new} | {b".", b","}
+        plain = [x.decode() for x in plain if x not in known]
+        letters = [x for x in plain if x.isalpha()]
+        for at in range(0, len(letters), 500):
+            self._learn_joined(letters[at : at + 500])
+        self._learn_apart([x for x in plain if not x.isalpha()])
+        known.update((x, known[x[:-1]] + known[x[-1:]]) for x in marked)
+
+    def _learn_joined(self, words: list[str]) -> None:
+        """Encode words of letters in one text; the tokens that end a word tell them apart."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) != len(words):  # lower case has turned a letter into several characters
+            return self._learn_apart(words)
+        data, ends = ids.tobytes(), (4 * ends).tolist()
+        self.known.update((word.encode(), data[a:b]) for word, a, b in zip(words, [0, *ends], ends))
+
+    def _learn_apart(self, words: list[str]) -> None:
+        for at in range(0, len(words), 2000):
+            part = words[at : at + 2000]
+            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.known.update((word.encode(), np.array(x.ids, "<u4").tobytes()) for word, x in zip(part, encoded))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Tokens of each UTF-8 text as little-endian 32-bit numbers."""
@@ -54,6 +81,12 @@ class WordTokenizer:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """A worker keeps its tokenizer, and the words that it knows, for later tasks."""
+    return WordTokenizer(definition)
+
+
 class RoomTree:
     """Open sequences by the room left in them, as a segment tree over room 0 to ``size``."""
 
@@ -130,7 +163,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_token: int, size: i
             )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = _tokenizer(definition.value)
         pieces, held = [], 0
         sequence = TaskContext.get().partitionId() << 36
         for batch in slices(batches):

@@ -11,7 +11,14 @@ from costscope.llm import languages, licenses, mixing, neighbours, packing, ppm,
 from costscope.sources.tables import table_path
 
 
+#: Bytes that Spark hands to Python at once, unless the session sets a limit: texts can be long.
+BATCH_BYTES = 4 << 20
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not spark.sparkContext.getConf().contains(limit):
+        spark.conf.set(limit, str(BATCH_BYTES))
     return spark.read.parquet(table_path(data_dir, name))
 
 
