@@ -25,7 +25,7 @@ from costscope.llm.text import slices, text_bytes
 BLOCK_TOKENS = 1 << 22
 
 #: Words whose tokens a worker remembers.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 
 
 class WordTokenizer:

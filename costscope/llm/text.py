@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; longer documents form a slice of their own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 #: ASCII white space: tab, line feed, vertical tab, form feed, carriage return, space.
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
