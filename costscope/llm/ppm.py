@@ -29,13 +29,13 @@ from costscope.llm.storage import stored
 from costscope.llm.text import Words, slices, split_words, sums_by_text
 
 ORDER = 5
-MAX_LEAVES = 2_000_000
+MAX_LEAVES = 600_000
 END = 10
 
 #: Words whose counts are broadcast; the others' are joined.
-FREQUENT_WORDS = 1 << 18
+FREQUENT_WORDS = 1 << 17
 
-_FAST_BITS = 21
+_FAST_BITS = 20
 
 
 def symbols(words: Words) -> tuple[np.ndarray, np.ndarray]:
