@@ -24,7 +24,7 @@ from costscope.llm.text import slices, text_bytes
 
 BLOCK_TOKENS = 1 << 22
 
-#: Words whose tokens a worker remembers.
+#: Words whose tokens a worker remembers, twice: those seen lately, and those seen before them.
 CACHED_WORDS = 150_000
 
 
@@ -41,12 +41,14 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.last = np.array([x.endswith("</w>") for x, _ in sorted(self.tokenizer.get_vocab().items(), key=lambda x: x[1])])
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
         """Make sure that the tokens of all ``words`` are known."""
         if len(self.known) + len(words) > CACHED_WORDS:
-            self.known.clear()
-        known = self.known
+            self.earlier, self.known = self.known, {}
+        known, earlier = self.known, self.earlier
+        known.update((x, earlier[x]) for x in words if x in earlier and x not in known)
         new = [x for x in words if x not in known]
         # A mark after a letter is a token of its own, so the word before it can be shared.
         marked = [x for x in new if x[-1] in b".," and x[-2:-1].isalpha()]
