@@ -2,7 +2,8 @@
 
 Each job takes a SparkSession and a data directory holding the input
 datasets (``billing_export``, ``scoped_instances``, ``scoped_disks``,
-``scoped_addresses``, ``metric_series``, ``budgets``), reads what it needs
+``scoped_addresses``, ``metric_series``, ``budgets``, and the earlier listings
+``instance_listings``, ``disk_listings``, ``address_listings``), reads what it needs
 with the declared schemas, and returns a DataFrame.  Jobs that keep or
 write tables (ingestion, merges, reports, streams) put them under the
 session's output root (see ``costscope.plans.locations``), in a folder named
@@ -23,7 +24,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costscope.operators import anomalies, budgets, cpu, forecast, invoices, schedule, spend, waste
+from costscope.operators import (
+    allocation,
+    anomalies,
+    budgets,
+    commitments,
+    cpu,
+    forecast,
+    history,
+    invoices,
+    schedule,
+    spend,
+    waste,
+)
 from costscope.plans import ingest, reports, state
 from costscope.plans.locations import job_dir
 from costscope.sources import billing, inventory, metrics
@@ -267,6 +280,21 @@ def billing_repeated_rows(spark, d, clock=DEFAULT_CLOCK):
     return invoices.billing_repeated_rows(_export(spark, d))
 
 
+def team_chargeback(spark, d, clock=DEFAULT_CLOCK):
+    """Every invoice split among teams, cost without a team included."""
+    return allocation.team_chargeback(_export(spark, d))
+
+
+def spend_change_drivers(spark, d, clock=DEFAULT_CLOCK):
+    """Monthly change in spend per SKU, split into quantity, price and the rest."""
+    return allocation.spend_change_drivers(_export(spark, d))
+
+
+def committed_use_savings(spark, d, clock=DEFAULT_CLOCK):
+    """The hourly VM spend commitment that would have saved each account most."""
+    return commitments.committed_use_savings(_export(spark, d), clock.cost_as_of, clock.lookback_days)
+
+
 def business_hours(spark, d, clock=DEFAULT_CLOCK):
     """Each distinct usage start instant flagged for New York business hours."""
     return schedule.usage_start_business_hours(_export(spark, d))
@@ -290,6 +318,16 @@ def address_inventory(spark, d, clock=DEFAULT_CLOCK):
     return _addresses(spark, d)
 
 
+def waste_history(spark, d, clock=DEFAULT_CLOCK):
+    """Spells in which past listings show a disk or static address as unused."""
+    return history.waste_history(read_table(spark, d, "disk_listings"), read_table(spark, d, "address_listings"))
+
+
+def schedule_compliance(spark, d, clock=DEFAULT_CLOCK):
+    """How often past listings found opted-in VMs on or off against their schedule."""
+    return history.schedule_compliance(read_table(spark, d, "instance_listings"))
+
+
 def cpu_points(spark, d, clock=DEFAULT_CLOCK):
     """CPU points of the trailing seven days, in percent."""
     return _cpu_points(spark, d, clock)

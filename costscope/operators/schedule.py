@@ -51,7 +51,8 @@ def usage_start_business_hours(export: DataFrame, policy: SchedulePolicy = DEFAU
     return business_hours(ts, "ts", policy)
 
 
-def _opted_in(policy: SchedulePolicy) -> Column:
+def opted_in(policy: SchedulePolicy) -> Column:
+    """True for listed VMs (column ``vm``) that carry the policy's exact label."""
     value = F.try_element_at("vm.labels", F.lit(policy.label_key))
     return F.coalesce(value == F.lit(policy.label_value), F.lit(False))
 
@@ -61,7 +62,7 @@ def scheduled_vms(scoped_instances: DataFrame, policy: SchedulePolicy = DEFAULT_
 
     zone is the instance's own zone field after its last '/'.
     """
-    e = instance_entries(scoped_instances).where(_opted_in(policy)).select(
+    e = instance_entries(scoped_instances).where(opted_in(policy)).select(
         "project_id",
         F.col("vm.name").alias("name"),
         last_segment("vm.zone").alias("zone"),

@@ -128,6 +128,9 @@ BUDGETS = _s(
     ("thresholds", ArrayType(_s(("threshold_percent", DecimalType(5, 4)), ("spend_basis", STR)))),
 )
 
+# Earlier listings: the same pages, each with the time its project was listed.
+LISTED_AT = StructField("listed_at", TS, True)
+
 TABLES = {
     "billing_export": BILLING_EXPORT,
     "scoped_instances": SCOPED_INSTANCES,
@@ -135,4 +138,7 @@ TABLES = {
     "scoped_addresses": SCOPED_ADDRESSES,
     "metric_series": METRIC_SERIES,
     "budgets": BUDGETS,
+    "instance_listings": StructType([*SCOPED_INSTANCES, LISTED_AT]),
+    "disk_listings": StructType([*SCOPED_DISKS, LISTED_AT]),
+    "address_listings": StructType([*SCOPED_ADDRESSES, LISTED_AT]),
 }

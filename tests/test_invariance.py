@@ -14,11 +14,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from costscope import jobs
+from costscope.schemas import TABLES
 from costscope.sources.tables import read_table, table_path
 from tests.compare import diff_rows
 
-TABLES = ["billing_export", "budgets", "metric_series", "scoped_instances", "scoped_disks", "scoped_addresses"]
-
 QUERIES = [
     "cost_by_service", "cost_by_sku", "daily_spend_trend", "daily_service_cost", "service_cost_stats",
     "cost_zscores", "cost_anomalies", "recent_daily_spend", "rolling_cost_anomalies",
@@ -26,7 +25,8 @@ QUERIES = [
     "idle_vms", "idle_vms_by_instance_id", "avg_cpu_utilization", "rightsizing_candidates", "cpu_daily_avg",
     "unattached_disks", "unused_static_ips", "schedule_actions", "billing_quality_checks",
     "billing_repeated_rows", "invoice_month_totals", "vm_cost_attribution", "cost_by_label",
-    "label_coverage", "credits_by_type",
+    "label_coverage", "credits_by_type", "team_chargeback", "spend_change_drivers", "committed_use_savings",
+    "waste_history", "schedule_compliance",
 ]
 
 OTHER_LAYOUT = {
