@@ -1,10 +1,9 @@
 """Search for licence notices by a positional index of rare words.
 
 Each file's licence words are listed with their places.  A template can only
-stand where its rarest words stand at the same distances as in the template, so
-their places, less those in the template, are intersected; what is left is
-verified by the template's key phrase and scored by the share of its words
-that are in place.  Short phrases that decide by themselves are counted too.
+stand where its key phrase does, so the places of that phrase's rarest words, less
+those in the phrase, are intersected; what is left is verified by the whole
+phrase and scored by the share of the template's words that are in place.  Short phrases that decide by themselves are counted too.
 
 Everything happens within a row, in built-in functions.
 """
@@ -22,6 +21,7 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 #: Opening words of licences and usual notices: label, words, key phrase that must be complete.
 TEMPLATES = [
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2"),
+    ("apache-2.0", "licensed under the apache license 2 0", "apache license 2"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
@@ -29,9 +29,11 @@ TEMPLATES = [
     ("mit", "released under the mit license", "mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted"),
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    ("mpl-2.0", "licensed under the mozilla public license version 2 0", "mozilla public license version 2"),
+    ("mpl-2.0", "licensed under the mozilla public license 2 0", "mozilla public license 2"),
 ]
 
-#: Rarest words of a template that must stand at the right distances.
+#: Rarest words of a key phrase that must stand at the right distances.
 RARE_WORDS = 2
 
 #: Share of a template's words that must be in place.
@@ -42,22 +44,22 @@ _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD = r"[0-9a-z\x80-\x{10FFFF}]++"
 
 
-def _rare_places(template: str) -> list[int]:
-    """Places of the template's words that the fewest templates have, rarest and then longest first."""
+def _rare_places(key: str) -> list[int]:
+    """Places of the key phrase's words that the fewest templates have, rarest and then longest first."""
     texts = [set(words.split()) for _, words, _ in TEMPLATES]
-    words = template.split()
+    words = key.split()
     idf = [math.log(len(texts) / sum(w in t for t in texts)) for w in words]
     return sorted(range(len(words)), key=lambda i: (-idf[i], -len(words[i]), i))[:RARE_WORDS]
 
 
-INDEXED = sorted({template.split()[i] for _, template, _ in TEMPLATES for i in _rare_places(template)} | {p.split()[0] for p in PHRASES})
+INDEXED = sorted({key.split()[i] for *_, key in TEMPLATES for i in _rare_places(key)} | {p.split()[0] for p in PHRASES})
 
 #: Every phrase and key phrase has one of these or "cc by"; the words of other files needn't be listed.
 _KEY_WORDS = sorted({max(p.split(), key=len) for p in (*PHRASES, *(key for *_, key in TEMPLATES))} - {"cc"})
 
 
 def _starts(index: Column, word: str, place: int) -> Column:
-    """Where a template would begin, for each place of its word in the file."""
+    """Where a phrase would begin, for each place of its word in the file."""
     here = F.filter(index, lambda x: (x["word"] == word) & (x["place"] >= place))
     return F.transform(here, lambda x: x["place"] - F.lit(place))
 
@@ -68,15 +70,15 @@ def _complete(words: Column, start: Column, phrase: str) -> Column:
 
 
 def _share(words: Column, template: str, key: str) -> Column:
-    """Largest share of the template's words in place wherever its rare words and key phrase are; null if nowhere."""
-    parts = template.split()
+    """Largest share of the template's words in place wherever its key phrase is; null if nowhere."""
+    parts, phrase = template.split(), key.split()
     at = template[: template.index(key)].count(" ")
-    rare = _rare_places(template)
-    starts = _starts(F.col("_index"), parts[rare[0]], rare[0])
+    rare = _rare_places(key)
+    starts = _starts(F.col("_index"), phrase[rare[0]], rare[0])
     for place in rare[1:]:
-        starts = F.array_intersect(starts, _starts(F.col("_index"), parts[place], place))
-    starts = F.filter(starts, lambda s: _complete(words, s + at, key))
-    in_place = lambda s: sum((F.coalesce(F.get(words, s + i) == w, F.lit(False)).cast("int") for i, w in enumerate(parts)), F.lit(0))
+        starts = F.array_intersect(starts, _starts(F.col("_index"), phrase[place], place))
+    starts = F.filter(starts, lambda s: _complete(words, s, key))
+    in_place = lambda s: sum((F.coalesce(F.get(words, s + (i - at)) == w, F.lit(False)).cast("int") for i, w in enumerate(parts)), F.lit(0))
     return F.array_max(F.transform(starts, lambda s: in_place(s) / len(parts)))
 
 

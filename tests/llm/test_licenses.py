@@ -36,5 +36,17 @@ def test_templates_are_found_by_the_places_of_their_words(spark):
     assert all((r.score > 0) == bool(r.labels) and r.score <= 1 for r in rows)
 
 
+def test_other_wordings_are_judged_by_the_share_of_words_in_place(spark):
+    texts = {
+        "Licensed under the MIT License": ("mit", 4 / 5), "x is distributed under the MIT license.": ("mit", 4 / 5), "under the MIT License": ("mit", 4 / 5),
+        "Licensed under the Mozilla Public License 2.0": ("mpl-2.0", 1), "Mozilla Public License, version 2.0": ("mpl-2.0", 6 / 9),
+        "This file is subject to the terms of the Mozilla Public License, v. 2.0.": ("mpl-2.0", 1), "Licensed under the Mozilla Public License 1.1": ("", 0),
+        "Available under the Apache License 2.0": ("apache-2.0", 6 / 7), "Apache License\nVersion 2.0, January 2004": ("apache-2.0", 5 / 8),
+        "Some MIT license texts differ": ("", 0),
+    }
+    rows = licenses.scan_licenses(documents(spark, list(texts))).orderBy("doc_id").collect()
+    assert [(r.labels, round(r.score, 6)) for r in rows] == [(label, round(share, 6)) for label, share in texts.values()]
+
+
 def test_no_documents(spark):
     assert licenses.scan_licenses(documents(spark, ["x"]).limit(0)).count() == 0
