@@ -24,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from costscope.llm.components import connected_components, local_components
 from costscope.llm.groups import whole_groups
@@ -64,15 +65,21 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (its 64 bits as a signed long) of every row; a null text has no words."""
+    return _with_fingerprint(docs.select("doc_id", "text"), shingle_words, ["doc_id"])
+
+
+def _with_fingerprint(docs: DataFrame, shingle_words: int, columns: list[str] | None = None) -> DataFrame:
+    """``columns`` of ``docs``, or all, and ``fingerprint``."""
+    columns = columns or docs.columns
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, offsets = text_bytes(batch["text"])
             data, offsets = data.tobytes(), offsets.tolist()
             found = [fingerprint(data[a:b], shingle_words) for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.array(found, np.uint64).view(np.int64))], ["doc_id", "fingerprint"])
+            yield batch.select(columns).append_column("fingerprint", pa.array(np.array(found, np.uint64).view(np.int64)))
 
-    return docs.select("doc_id", "text").mapInArrow(compute, "doc_id bigint, fingerprint bigint")
+    return docs.mapInArrow(compute, StructType([*docs.select(columns).schema, StructField("fingerprint", LongType())]))
 
 
 def _blocks(n: int, max_bits: int) -> int:
@@ -158,6 +165,29 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each component; rows without ``doc_id`` stay."""
-    gone = near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with exactly one row of each component: that with the smallest ``doc_id``.
+
+    Rows that share a ``doc_id``, or have none, are told apart by their texts; of
+    equal rows one stays.  A row without ``doc_id`` stays only if no other row of its
+    component has one.
+    """
+    prints = stored(fingerprints(docs, shingle_words))
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(link_fingerprints(nodes.select(F.col("fingerprint").alias("id"), "fingerprint"), max_bits))
+    nodes = nodes.join(roots, nodes.fingerprint == roots.node, "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    best = F.min(F.struct(F.col("first_id").isNull().alias("no_id"), "first_id", "fingerprint")).alias("best")
+    kept = nodes.groupBy("root").agg(best).select("root", F.col("best.first_id").alias("kept_id"), F.col("best.fingerprint").alias("kept_print"))
+    fates = stored(nodes.select("fingerprint", "root").join(kept, "root").drop("root"))
+
+    shared = stored(prints.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    gone = prints.join(fates, "fingerprint").where("doc_id <> kept_id").select("doc_id").union(shared)
+    clear = docs.where("doc_id is not null").join(gone, "doc_id", "left_anti").select(docs.columns)
+    if shared.isEmpty() and prints.where("doc_id is null").isEmpty():
+        return clear
+
+    unclear = docs.join(shared, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
+    row = F.struct(*docs.columns)
+    one = _with_fingerprint(unclear, shingle_words).groupBy("doc_id", "fingerprint").agg(F.min_by(row, F.xxhash64(*docs.columns)).alias("row"))
+    chosen = fates.where("fingerprint = kept_print").select("kept_id", "kept_print")
+    same = (one.fingerprint == chosen.kept_print) & one.doc_id.eqNullSafe(chosen.kept_id)
+    return clear.union(one.join(chosen, same, "left_semi").select("row.*"))

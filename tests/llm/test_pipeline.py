@@ -28,3 +28,19 @@ def test_stages_keep_clean_text_and_drop_the_rest(spark, scratch_dir):
 
     packed = corpus_pipeline.run(spark, scratch_dir).collect()
     assert {r.doc_id for r in packed} == set(seen[3])
+
+
+def test_one_row_stays_of_rows_that_share_an_id_or_have_none(spark, scratch_dir):
+    texts = [prose(i, 200) for i in range(8)]
+    near = f"{prose(4, 200)} end"
+    rows = [
+        (1, texts[0]), (1, texts[0]), (2, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (3, texts[3]), (3, texts[5]),
+        (None, texts[4]), (None, near), (5, texts[6]), (6, texts[6]), (6, texts[6]), (7, texts[7]), (8, None), (8, None),
+    ]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir)
+    assert kept.columns == docs.columns
+    cut = corpus_pipeline.cut_repeated_passages(spark, kept, scratch_dir).collect()
+    found = sorted(((r.doc_id or 0, " ".join(words_of(r.text))) for r in cut))
+    either = next(t for i, t in found if t in (texts[4], near))
+    assert found == sorted([(1, texts[0]), (2, texts[1]), (0, texts[2]), (3, texts[3]), (3, texts[5]), (0, either), (5, texts[6]), (7, texts[7]), (8, "")])
