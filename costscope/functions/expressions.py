@@ -43,8 +43,17 @@ def cents(c: Column | str) -> Column:
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
-    """100 * part / whole rounded to two places, NULL when whole is 0."""
-    return cents(F.try_divide(_col(part) * F.lit(100), _col(whole)))
+    """100 * part / whole of two exact amounts, rounded once to two places; NULL when whole is 0.
+
+    A decimal quotient keeps six places only, and rounding it again would turn
+    12.3449996 into 12.35.  So the half hundredths that fit into the share are
+    counted in whole numbers, which are exact.
+    """
+    part, whole = _col(part), F.nullif(_col(whole), F.lit(0))
+    scaled = F.abs(part) * F.lit(20000)
+    halves = (scaled - scaled % F.abs(whole)) / F.abs(whole)
+    sign = F.when((part < 0) != (whole < 0), -1.0).otherwise(1.0)
+    return sign * F.floor((halves + 1) / 2).cast("double") / F.lit(100.0) + F.lit(0.0)
 
 
 def utc_instant(value: dt.datetime | dt.date | str) -> dt.datetime:

@@ -114,9 +114,8 @@ def running(inventory: DataFrame) -> DataFrame:
 def cpu_utilization_histogram(inventory: DataFrame, points: DataFrame, band_width: int = 10) -> DataFrame:
     """Running VMs per project and ten-percent band of mean CPU (NULL band: no points)."""
     s = vm_cpu_stats(running(inventory), points)
-    band = F.least(
-        (F.floor(F.col("avg_cpu_percent") / band_width) * band_width).cast("int"), F.lit(100)
-    )
+    band = (F.floor(F.col("avg_cpu_percent") / band_width) * band_width).cast("int")
+    band = F.when(band > 100, 100).otherwise(band)
     return s.groupBy("project_id", band.alias("band")).agg(F.count(F.lit(1)).alias("vms"))
 
 

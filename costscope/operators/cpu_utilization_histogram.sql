@@ -30,4 +30,4 @@ vs AS (
   FROM run r LEFT JOIN mp ON mp.project_id = r.project_id AND mp.zone = r.zone AND mp.name = r.name
   GROUP BY ALL
 )
-SELECT project_id, CAST(least(floor(m / 10) * 10, 100) AS INTEGER) AS band, COUNT(*) AS vms FROM vs GROUP BY 1, 2
+SELECT project_id, CAST(CASE WHEN m >= 100 THEN 100 ELSE floor(m / 10) * 10 END AS INTEGER) AS band, COUNT(*) AS vms FROM vs GROUP BY 1, 2

@@ -59,6 +59,15 @@ def test_share_is_taken_before_the_limit(spark):
     assert [r["service"] for r in rows] == [f"s{i:02d}" for i in range(10)]
 
 
+def test_shares_are_rounded_once(spark):
+    rows = [{"service": "a", "start": "2026-12-10", "cost": 1_234_499.96},
+            {"service": "b", "start": "2026-12-10", "cost": 8_765_500.04},
+            {"service": "c", "start": "2026-12-10", "cost": -1_234_500.0},
+            {"service": "d", "start": "2026-12-10", "cost": 1_234_500.0}]
+    got = {r["service"]: r["cost_percentage"] for r in spend.cost_by_service(billing(spark, rows)).collect()}
+    assert got == {"a": 12.34, "b": 87.66, "c": -12.35, "d": 12.35}
+
+
 def test_share_is_null_when_total_spend_is_zero(spark):
     df = billing(spark, [
         {"start": "2024-01-20", "service": "a", "cost": 5.0},
@@ -245,6 +254,7 @@ def test_service_forecast_matches_a_least_squares_fit_per_service(spark, sf001):
 
 
 def test_cost_anomaly_model_matches_a_numpy_fit_per_pair(spark, sf001):
+    import inspect
     import math
     from collections import defaultdict
     from decimal import ROUND_HALF_UP, Decimal
@@ -272,9 +282,10 @@ def test_cost_anomaly_model_matches_a_numpy_fit_per_pair(spark, sf001):
     for (project, service, date), (cost, n) in days.items():
         pairs[(project, service)].append((date, float(cost), float(n)))
     ridge, cutoff = 1e-6, anomalies.CHI2_2DOF_999
+    min_days = inspect.signature(anomalies.cost_anomaly_model).parameters["min_days"].default
     want = {}
     for (project, service), rows in pairs.items():
-        if len(rows) < 14:
+        if len(rows) < min_days:
             continue
         xy = np.array([[x, y] for _, x, y in rows])
         mx, my = xy.mean(axis=0)

@@ -203,6 +203,17 @@ def test_approximate_p95_rank_error_is_within_one_percent(spark):
     assert abs(rank - math.ceil(0.95 * len(s))) <= 0.01 * len(s)
 
 
+def test_vms_without_points_have_no_band(spark):
+    vms = [{"id": i, "name": name} for i, name in enumerate(["busy", "over", "silent"], 1)]
+    inv = instance_inventory(instances(spark, [("p1", "zones/z1", vms)]))
+    points = cpu_points(series(spark, [
+        {"instance_id": "busy", "points": [("2026-12-14", 0.57)]},
+        {"instance_id": "over", "points": [("2026-12-14", 1.13)]},
+    ]), "2026-12-15")
+    got = {(r["band"], r["vms"]) for r in cpu.cpu_utilization_histogram(inv, points).collect()}
+    assert got == {(50, 1), (100, 1), (None, 1)}
+
+
 def test_raising_the_threshold_only_adds_idle_vms(spark):
     inv, pts = idle_inputs(spark)
     low = {r["name"] for r in waste.idle_vms(inv, pts, threshold=4.0).collect()}
