@@ -9,6 +9,7 @@ bounded, at the price of a few unfilled sequences per block.
 
 from __future__ import annotations
 
+import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -16,23 +17,38 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from costscope.llm.text import slices, text_bytes
+from costscope.llm.text import LOWER, SPACE, slices, split_words
 
 BLOCK_TOKENS = 1 << 22
 
-#: Words whose tokens a worker remembers, twice: those seen lately, and those seen before them.
-CACHED_WORDS = 150_000
+#: Words whose tokens a worker remembers; about 30 bytes each.
+CACHED_WORDS = 300_000
+
+#: Bytes of text tokenized at once; longer documents form a slice of their own.
+SLICE_BYTES = 1 << 22
+
+#: Words that normalization may split or join, or that may hold a special token: marks that combine with a letter,
+#: the one letter whose lower case is two characters, white space beyond ASCII, and the start of a special token.
+UNSETTLED = r"[\pM\x{130}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]|<\|"
+
+
+#: ASCII letters, and ASCII characters other than letters and white space.
+LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+MARKS = ~LETTERS & ~SPACE & (np.arange(256) < 128)
 
 
 class WordTokenizer:
-    """Encodes texts word by word and remembers the words.
+    """Encodes texts word by word, each distinct word once, and remembers the words.
+
+    A word ends before white space, and where a mark or digit follows a letter.
 
-    Exact for tokenizers that drop white space, map A-Z to a-z, part letters from
-    marks, and end the last token of each part with ``</w>``: a text's tokens are
+    Exact for tokenizers that drop white space, map A-Z to a-z, split words by a pattern
+    into parts of letters and parts of others, and end the last token of each part with ``</w>``: a text's tokens are
     then those of its words in a row.
     """
 
@@ -40,47 +56,64 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         self.last = np.array([x.endswith("</w>") for x, _ in sorted(self.tokenizer.get_vocab().items(), key=lambda x: x[1])])
-        self.known: dict[bytes, bytes] = {}
-        self.earlier: dict[bytes, bytes] = {}
-
-    def learn(self, words: set[bytes]) -> None:
-        """Make sure that the tokens of all ``words`` are known."""
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.earlier, self.known = self.known, {}
-        known, earlier = self.known, self.earlier
-        known.update((x, earlier[x]) for x in words if x in earlier and x not in known)
-        new = [x for x in words if x not in known]
-        # A mark after a letter is a token of its own, so the word before it can be shared.
-        marked = [x for x in new if x[-1] in b".," and x[-2:-1].isalpha()]
-        plain = {x[:-1] if x[-1] in b".," and x[-2:-1].isalpha() else x for x in new} | {b".", b","}
-        plain = [x.decode() for x in plain if x not in known]
-        letters = [x for x in plain if x.isalpha()]
-        for at in range(0, len(letters), 500):
-            self._learn_joined(letters[at : at + 500])
-        self._learn_apart([x for x in plain if not x.isalpha()])
-        known.update((x, known[x[:-1]] + known[x[-1:]]) for x in marked)
-
-    def _learn_joined(self, words: list[str]) -> None:
-        """Encode words of letters in one text; the tokens that end a word tell them apart."""
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(self.last[ids]) + 1
-        if len(ends) != len(words):  # lower case has turned a letter into several characters
-            return self._learn_apart(words)
-        data, ends = ids.tobytes(), (4 * ends).tolist()
-        self.known.update((word.encode(), data[a:b]) for word, a, b in zip(words, [0, *ends], ends))
-
-    def _learn_apart(self, words: list[str]) -> None:
-        for at in range(0, len(words), 2000):
-            part = words[at : at + 2000]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((word.encode(), np.array(x.ids, "<u4").tobytes()) for word, x in zip(part, encoded))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Tokens of each UTF-8 text as little-endian 32-bit numbers."""
-        # The tokenizer's own markers are recognised in lower case only.
-        split = [(x if b"<|" in x else x.lower()).split() for x in texts]
-        self.learn(set().union(*split))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        splits = json.loads(definition)["pre_tokenizer"]["pretokenizers"]
+        self.parts = next(x["pattern"]["Regex"] for x in splits if x["type"] == "Split")
+        self.known = pa.array([], pa.string())
+        self.ids = pa.array([], pa.list_(pa.uint32()))
+
+    def _encode_apart(self, words: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Tokens of each word. Most words are encoded in one text: the tokens that end a part tell them apart."""
+        settled = pc.invert(pc.match_substring_regex(words, UNSETTLED)).to_numpy(zero_copy_only=False)
+        order = np.concatenate([np.flatnonzero(settled), np.flatnonzero(~settled)])
+        parts = pc.count_substring_regex(words, self.parts).to_numpy()[order]
+        texts, found, lengths = words.take(pa.array(order)).to_pylist(), [], []
+        for at in range(0, len(texts), 1000):
+            some = texts[at : at + 1000]
+            if at + len(some) <= settled.sum():
+                ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+                ends = np.flatnonzero(self.last[ids]) + 1
+                if len(ends) == parts[at : at + 1000].sum():
+                    found.append(ids)
+                    lengths.append(np.diff(ends[np.cumsum(parts[at : at + 1000]) - 1], prepend=0))
+                    continue
+            apart = self._encode_apart(some)
+            found += apart
+            lengths.append(np.array([len(x) for x in apart]))
+        ends = np.cumsum(np.concatenate([[0], *lengths]))
+        encoded = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint32), *found])))
+        return encoded.take(pa.array(np.argsort(order)))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all texts in a row, and where those of each text begin; null reads as empty."""
+        words = split_words(texts)
+        data, letters = LOWER[words.data], LETTERS[words.data]
+        marks = MARKS[words.data]
+        for text in np.flatnonzero(pc.fill_null(pc.match_substring(texts, "<|"), False)):
+            # The tokenizer's own markers stay whole, and are recognised in lower case only.
+            place = slice(words.offsets[text], words.offsets[text + 1])
+            data[place], marks[place] = words.data[place], False
+        begins = np.zeros(len(data), bool)
+        begins[words.starts] = True
+        begins[1:] |= letters[:-1] & marks[1:]
+        starts, stay = np.flatnonzero(begins), ~SPACE[data]
+        offsets = np.append(np.cumsum(stay)[starts] - 1, stay.sum()).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[stay])]
+        coded = pa.Array.from_buffers(pa.string(), len(starts), buffers).dictionary_encode()
+        places = pc.index_in(coded.dictionary, value_set=self.known)
+        new = coded.dictionary.filter(places.is_null())
+        if len(self.known) + len(new) > CACHED_WORDS:  # go on with the words of these texts
+            kept = places.drop_null()
+            self.known, self.ids = self.known.take(kept), self.ids.take(kept)
+            places = pc.index_in(coded.dictionary, value_set=self.known)
+        self.ids = pa.concat_arrays([self.ids, self._encode_words(new)])
+        places = places.to_numpy(zero_copy_only=False)
+        places = np.where(np.isnan(places), len(self.known) - 1 + np.cumsum(np.isnan(places)), places).astype(np.int64)
+        self.known = pa.concat_arrays([self.known, new])
+        tokens = self.ids.take(pa.array(places[coded.indices.to_numpy()]))
+        return tokens.flatten().to_numpy(), tokens.offsets.to_numpy()[np.searchsorted(starts, words.offsets)]
 
 
 @lru_cache(maxsize=1)
@@ -168,12 +201,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_token: int, size: i
         tokenizer = _tokenizer(definition.value)
         pieces, held = [], 0
         sequence = TaskContext.get().partitionId() << 36
-        for batch in slices(batches):
-            data, offsets = text_bytes(batch["text"])
-            data, offsets = data.tobytes(), offsets.tolist()
-            encoded = tokenizer.encode([data[a:b] for a, b in zip(offsets, offsets[1:])])
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
-                ids += end
+        for batch in slices(batches, size=SLICE_BYTES):
+            tokens, begins = tokenizer.encode(batch["text"])
+            for doc_id, a, b in zip(batch["doc_id"].to_pylist(), begins.tolist(), begins[1:].tolist()):
+                ids = tokens[a:b].astype("<u4").tobytes() + end
                 pieces += [(doc_id, at // 4, ids[at : at + 4 * size], len(ids) // 4) for at in range(0, len(ids), 4 * size)]
                 held += len(ids) // 4
                 if held >= BLOCK_TOKENS:

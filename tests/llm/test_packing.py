@@ -3,7 +3,8 @@ from __future__ import annotations
 import os
 
 import numpy as np
-from hypothesis import given
+import pyarrow as pa
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -11,6 +12,8 @@ from costscope.llm import packing
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+with open(PATH, encoding="utf-8") as file:
+    words = packing.WordTokenizer(file.read())
 
 
 @given(st.lists(st.integers(1, 20), max_size=40))
@@ -47,5 +50,14 @@ def test_pieces_join_to_the_tokens_of_the_whole_text(spark, monkeypatch):
     assert max(filled.values()) <= 64 and sum(filled.values()) > 0.9 * 64 * len(filled)
 
 
+@settings(deadline=None)
+@given(st.lists(st.text(st.one_of(st.sampled_from("aBz's.,<|>!7 \n\x0b\x85\xa0é\u0301İΣ²が"), st.characters(exclude_categories=["Cs"])), max_size=30), max_size=6))
+def test_words_give_the_tokens_of_whole_texts(texts):
+    words.known, words.ids = words.known[:0], words.ids[:0]
+    tokens, begins = words.encode(pa.array(texts, pa.string()))
+    for text, a, b in zip(texts, begins, begins[1:]):
+        assert tokens[a:b].tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_no_documents(spark):
     assert packing.pack_documents(documents(spark, ["x"]).limit(0), PATH, 2).count() == 0
