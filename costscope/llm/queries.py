@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costscope.llm import languages, licenses, mixing, neighbours, packing, ppm, quality, repeats, simhash
+from costscope.llm import languages, licenses, mixing, neighbours, packing, ppm, quality, repeats, simhash, toxicity
 from costscope.sources.tables import table_path
 
 
@@ -87,3 +87,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     asked = _table(spark, data_dir, "embeddings").where("vec_id % 20 = 0")
     queries = neighbours.usable(asked, "vec_id", "embedding").select(F.col("id").alias("query_id"), "vector")
     return neighbours.search_index(index, queries, k=20).withColumnRenamed("id", "vec_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a document is toxic, learnt from the labels of two thirds of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs.where(~held_out), labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
