@@ -23,7 +23,7 @@ square.  So passages that could match are brought together first:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ from costscope.llm.bitmap import collect_bitmap, marked, slot
 from costscope.llm.groups import whole_groups
 from costscope.llm.storage import stored
 from costscope.llm.text import Words, mix, range_hashes, slices, split_words
+from costscope.operators.budgets import broadcast_if_small
 
 ANCHOR_WORDS = 8
 SHARD_PASSAGES = 1000
@@ -72,19 +73,16 @@ def _anchors(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.select(_ID, "text").mapInArrow(find, f"anchor bigint, {_ID} bigint")
 
 
-def _rows_marked(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``docs`` whose id may be among ``ids``, and all others."""
-    bitmap = docs.sparkSession.sparkContext.broadcast(collect_bitmap(ids, _ID))
+def _chooser(ids: DataFrame, wanted: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keeps the rows whose id may be among ``ids``, or all others; rows bring the column ``_slot``, which goes."""
+    bitmap = ids.sparkSession.sparkContext.broadcast(collect_bitmap(ids, _ID))
 
-    def chosen(wanted: bool) -> DataFrame:
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = marked(bitmap.value, batch["_slot"].to_numpy()) == wanted
-                yield batch.filter(pa.array(rows)).drop_columns("_slot")
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = marked(bitmap.value, batch["_slot"].to_numpy()) == wanted
+            yield batch.filter(pa.array(rows)).drop_columns("_slot")
 
-        return docs.withColumn("_slot", slot(_ID)).mapInArrow(choose, docs.schema)
-
-    return chosen(True), chosen(False)
+    return choose
 
 
 def _candidates(docs: DataFrame, anchors: DataFrame, min_words: int) -> DataFrame:
@@ -115,7 +113,8 @@ def _candidates(docs: DataFrame, anchors: DataFrame, min_words: int) -> DataFram
 
     repeated = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
     by_doc = stored(anchors.join(repeated, "anchor", "left_semi").groupBy(_ID).agg(F.collect_set("anchor").alias("anchors")))
-    joined = _rows_marked(docs.select(_ID, "text"), by_doc)[0].join(by_doc, _ID)
+    texts = docs.select(_ID, "text")
+    joined = texts.withColumn("_slot", slot(_ID)).mapInArrow(_chooser(by_doc, True), texts.schema).join(by_doc, _ID)
     return joined.mapInArrow(cut, f"anchor bigint, passage string, {_ID} bigint, places array<int>").withColumn("passage_id", F.xxhash64("anchor", "passage"))
 
 
@@ -142,7 +141,8 @@ def _repeated_windows(candidates: DataFrame, min_words: int) -> DataFrame:
     """``passage_id`` and ``windows``, the repeated windows of a passage as bits, where it has any."""
     passages = candidates.groupBy("anchor", "passage_id", "passage").agg(F.sum(F.size("places")).alias("copies"))
     passages = stored(passages)
-    large = passages.groupBy("anchor").count().where(F.col("count") > SHARD_PASSAGES).select("anchor")
+    # They are at most one in ``SHARD_PASSAGES`` passages.
+    large = broadcast_if_small(passages.groupBy("anchor").count().where(F.col("count") > SHARD_PASSAGES).select("anchor"))
     small = passages.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     matched = small.mapInArrow(lambda x: _match(x, min_words), "passage_id bigint, windows bigint")
     words = F.split("passage", " ")
@@ -160,13 +160,13 @@ def _repeated_windows(candidates: DataFrame, min_words: int) -> DataFrame:
 def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
     """``docs`` without the words in repeated windows, and with the counts ``n_words`` and ``n_removed``.
 
-    ``docs`` needs a ``text`` column and an id without repeats, ``doc_id``; words
-    are separated by ASCII white space, which stays after each word that is kept.
-    A null text has no words and stays null; a text that is all repeats becomes
-    empty.  Columns named like the two counts are replaced.  Rows that share a
-    ``doc_id`` must share their text.
+    ``docs`` needs the columns ``doc_id`` and ``text``; words are separated by ASCII
+    white space, which stays after each word that is kept.  A null text has no words
+    and stays null; a text that is all repeats becomes empty.  Columns named like the
+    two counts are replaced.  Rows may share a ``doc_id`` or have none: ``doc_id`` and
+    text together tell them apart, and equal rows are repeats of each other.
     """
-    rows = docs.withColumn(_ID, F.coalesce("doc_id", F.xxhash64("text")))
+    rows = docs.withColumn(_ID, F.xxhash64("doc_id", "text"))
     candidates = stored(_candidates(rows, _anchors(rows, min_words), min_words))
     places = stored(
         candidates.select("passage_id", _ID, "places").join(_repeated_windows(candidates, min_words), "passage_id")
@@ -178,7 +178,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
         for batch in slices(batches):
             words = split_words(batch["text"])
             gone = np.zeros(len(words.starts) + 1, np.int32)
-            for doc, found in enumerate(batch["_found"].to_pylist()):
+            for doc, found in enumerate(batch["_found"].to_pylist() if "_found" in batch.schema.names else ()):
                 for passage in found or ():
                     at = np.flatnonzero([passage["windows"] >> i & 1 for i in range(passage["windows"].bit_length())])
                     begins = (np.add.outer(passage["places"], at) + words.first[doc]).ravel()
@@ -202,6 +202,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*arrays, pa.array(words.counts), pa.array(n_removed)], [*columns, "n_words", "n_removed"])
 
     schema = docs.select(columns).withColumns({"n_words": F.lit(0).cast("bigint"), "n_removed": F.lit(0).cast("bigint")}).schema
-    touched, whole = _rows_marked(rows.select(*columns, _ID), places)
-    nothing = F.lit(None).cast(places.schema["_found"].dataType)
-    return touched.join(places, _ID, "left").mapInArrow(cut, schema).union(whole.withColumn("_found", nothing).mapInArrow(cut, schema))
+    marked_rows = rows.select(*columns, _ID).withColumn("_slot", slot(_ID))
+    touched = marked_rows.mapInArrow(_chooser(places, True), marked_rows.drop("_slot").schema).join(places, _ID, "left").mapInArrow(cut, schema)
+    keep = _chooser(places, False)
+    return touched.union(marked_rows.mapInArrow(lambda batches: cut(keep(batches)), schema))

@@ -159,8 +159,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     """
     prints = stored(fingerprints(docs, shingle_words))
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-    roots = connected_components(link_fingerprints(nodes.where("id is not null"), max_bits))
-    component = nodes.join(roots, nodes.id == roots.node, "left").select("fingerprint", F.coalesce("root", "id").alias("component_id"))
+    roots = connected_components(link_fingerprints(nodes.select(F.col("fingerprint").alias("id"), "fingerprint"), max_bits))
+    rooted = nodes.join(roots, nodes.fingerprint == roots.node, "left").select("fingerprint", "id", F.coalesce("root", "fingerprint").alias("root"))
+    component = rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("fingerprint", "component_id")
     return prints.join(component, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -53,5 +53,12 @@ def test_passages_that_many_documents_quote_are_dealt_out_by_window(spark, monke
     check(spark, corpus())
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    a, b, c = (prose(i, 40) for i in (1, 2, 3))
+    rows = [(3, f"{a} {b}"), (3, c), (4, f"x {a}"), (None, prose(5, 40)), (None, prose(6, 40))]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"), 35).collect()
+    assert sorted(" ".join(words_of(r.text)) for r in got) == sorted([b, c, "x", rows[3][1], rows[4][1]])
+
+
 def test_no_documents(spark):
     assert repeats.remove_repeats(documents(spark, ["x"]).limit(0)).count() == 0

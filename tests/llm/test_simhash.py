@@ -40,6 +40,17 @@ def test_components_agree_with_comparing_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(plain_components(prints, 4)))
 
 
+def test_a_row_without_id_links_its_neighbours(spark):
+    texts = [prose(5, 60)]
+    for i in range(40):
+        texts.append(f"{texts[-1]} {prose(100 + i, 2)}")
+    prints = [plain_fingerprint(t) for t in texts]
+    far = lambda i, j: (prints[i] ^ prints[j]).bit_count()
+    a, b, c = next((i, j, k) for i in range(41) for j in range(i, 41) for k in range(j, 41) if 0 < far(i, j) <= 4 and 0 < far(j, k) <= 4 < far(i, k))
+    docs = spark.createDataFrame([(8, texts[a]), (None, texts[b]), (9, texts[c])], "doc_id bigint, text string")
+    assert [r.component_id for r in simhash.near_duplicates(docs).collect()] == [8, 8, 8]
+
+
 def test_no_close_fingerprint_is_missed_however_groups_are_cut(spark, monkeypatch):
     rng = random.Random(3)
     prints = [rng.getrandbits(64) for _ in range(40)]
