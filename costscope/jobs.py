@@ -28,11 +28,14 @@ from costscope.operators import (
     allocation,
     anomalies,
     budgets,
+    causes,
     commitments,
     cpu,
     forecast,
     history,
     invoices,
+    levels,
+    prices,
     schedule,
     spend,
     waste,
@@ -44,6 +47,7 @@ from costscope.sources.tables import read_table, table_path
 from costscope.streaming import budget_alerts as budget_alert_stream
 from costscope.streaming import cpu_hourly as cpu_hourly_job
 from costscope.streaming import daily_service_cost as daily_cost_stream
+from costscope.streaming import export_freshness
 
 UTC = dt.timezone.utc
 
@@ -189,6 +193,26 @@ def cost_anomaly_model(spark, d, clock=DEFAULT_CLOCK):
     return anomalies.cost_anomaly_model(_export(spark, d))
 
 
+def spend_jump_causes(spark, d, clock=DEFAULT_CLOCK):
+    """The narrowest mix of project, SKU, location and label behind each jump in a service's daily cost."""
+    return causes.spend_jump_causes(_export(spark, d))
+
+
+def spend_change_points(spark, d, clock=DEFAULT_CLOCK):
+    """Dates on which a service's daily spend moved to another level."""
+    return levels.spend_change_points(_export(spark, d), clock.cost_as_of)
+
+
+def spend_rollup(spark, d, clock=DEFAULT_CLOCK):
+    """Lookback spend by account, project, service and SKU with all subtotals."""
+    return spend.spend_rollup(_recent(spark, d, clock))
+
+
+def price_variance_asof(spark, d, clock=DEFAULT_CLOCK):
+    """Each usage line beside the price its account last paid for the same SKU."""
+    return prices.price_variance_asof(_export(spark, d))
+
+
 def weekly_spend_trend(spark, d, clock=DEFAULT_CLOCK):
     """Spend per UTC week over the whole export."""
     return spend.weekly_spend_trend(_export(spark, d))
@@ -348,6 +372,11 @@ def cpu_hour_of_week_profile(spark, d, clock=DEFAULT_CLOCK):
     return cpu.cpu_hour_of_week_profile(metrics.cpu_metric_points(_series(spark, d)))
 
 
+def cpu_by_vm_state(spark, d, clock=DEFAULT_CLOCK):
+    """Mean CPU of each VM in every spell that it spent in one status."""
+    return history.cpu_by_vm_state(read_table(spark, d, "instance_listings"), metrics.cpu_metric_points(_series(spark, d)))
+
+
 def cpu_p95_approx(spark, d, clock=DEFAULT_CLOCK):
     """Approximate 95th percentile CPU per instance label over seven days."""
     return cpu.cpu_p95_approx(_cpu_points(spark, d, clock))
@@ -590,3 +619,8 @@ def budget_alerts_stream(spark, d, clock=DEFAULT_CLOCK):
     """Run the budget alert stream over the export until caught up; returns the alerts."""
     target = job_dir(spark, "budget_alerts_stream", d)
     return budget_alert_stream.run_available(spark, table_path(d, "billing_export"), _budgets(spark, d), target)
+
+
+def billing_freshness_stream(spark, d, clock=DEFAULT_CLOCK):
+    """Replay the export in the order it was written; returns rows and delays per account and hour."""
+    return export_freshness.replay(spark, _export(spark, d), job_dir(spark, "billing_freshness_stream", d))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costscope.functions import last_segment
+from costscope.functions import last_segment, utc_date
 from costscope.operators.schedule import DEFAULT_POLICY, SchedulePolicy, opted_in
 
 
@@ -105,3 +105,57 @@ def schedule_compliance(instance_listings: DataFrame, policy: SchedulePolicy = D
         F.count_if(off_within).alias("off_in_hours"),
         F.max(F.when(on_outside | off_within, F.col("listed_at"))).alias("last_wrong_at"),
     )
+
+
+VM_SPELL = ["project_id", "zone", "name", "id", "status", "spell_start", "spell_end"]
+
+
+def vm_status_spells(instance_listings: DataFrame) -> DataFrame:
+    """One row per spell in which successive listings of a project show a VM with one status.
+
+    A listing that shows a VM with several statuses counts with the smallest, NULL
+    last.  A spell ends with the project's next listing, or with its own last one
+    where there is none.
+    """
+    vm = ["project_id", "zone", "name", "id"]
+    shown = (
+        instance_listings.select("project_id", last_segment("scope").alias("zone"), "listed_at", F.explode("instances").alias("vm"))
+        .where("vm.name is not null and vm.id is not null")
+        .groupBy("project_id", "zone", F.col("vm.name").alias("name"), F.col("vm.id").alias("id"), "listed_at")
+        .agg(F.min("vm.status").alias("status"))
+    )
+    in_project = Window.partitionBy("project_id").orderBy("listed_at")
+    listings = (
+        instance_listings.select("project_id", "listed_at").distinct()
+        .withColumn("n", F.row_number().over(in_project))
+        .withColumn("next_listed_at", F.lead("listed_at").over(in_project))
+    )
+    # Within a spell, the listing's number and the count of listings with that status grow together.
+    alike = Window.partitionBy(*vm, "status").orderBy("n")
+    return (
+        shown.join(listings, ["project_id", "listed_at"])
+        .withColumn("spell", F.col("n") - F.row_number().over(alike))
+        .groupBy(*vm, "status", "spell")
+        .agg(F.min("listed_at").alias("spell_start"), F.max(F.struct("listed_at", "next_listed_at")).alias("last"))
+        .withColumn("spell_end", F.coalesce("last.next_listed_at", "last.listed_at"))
+        .select(*VM_SPELL)
+    )
+
+
+def cpu_by_vm_state(instance_listings: DataFrame, points: DataFrame) -> DataFrame:
+    """Mean CPU of each VM in every spell that it spent in one status.
+
+    ``points`` is ``cpu_metric_points``; a point belongs to a VM if it carries the
+    VM's name or id, and to the spell that its time lies in, without the end.  Spells
+    and points meet by date, so the join compares times only within a day.
+    """
+    labels = F.array_distinct(F.array("name", F.col("id").cast("string")))
+    dates = F.sequence(utc_date("spell_start"), utc_date("spell_end"))
+    spells = vm_status_spells(instance_listings).withColumn("instance_id", F.explode(labels)).withColumn("date", F.explode(dates))
+    points = points.select("project_id", "zone", "instance_id", utc_date("ts").alias("date"), "ts", "cpu_percent")
+    inside = F.when((F.col("ts") >= F.col("spell_start")) & (F.col("ts") < F.col("spell_end")), F.col("cpu_percent"))
+    return (
+        spells.join(points, ["project_id", "zone", "instance_id", "date"], "left")
+        .groupBy(*VM_SPELL)
+        .agg(F.count(inside).alias("points"), F.avg(inside).alias("avg_cpu_percent"))
+    )

@@ -353,3 +353,32 @@ def credits_by_type(export: DataFrame) -> DataFrame:
         .groupBy("month", F.col("cr.type").alias("type"), F.col("cr.name").alias("name"))
         .agg(cents(F.sum(money("cr.amount"))).alias("amount"), F.count(F.lit(1)).alias("credits"))
     )
+
+
+ROLLUP_GROUPS = ["billing_account_id", "project_id", "service", "sku"]
+
+
+def spend_rollup(recent: DataFrame) -> DataFrame:
+    """Spend by account, project, service and SKU with the subtotals of every level.
+
+    ``level`` is 0 for the total, 1 for an account, and so on to 4 for a SKU
+    within its service, project and account; the groups below a row's level are
+    NULL, so only ``level`` tells a subtotal from a group that is itself NULL.
+    Billing rows are summed once, per finest group; subtotals are made from
+    those sums.  A group's parent costs as much as all its children, so the share
+    needs no join.
+    """
+    finest = recent.groupBy(
+        "billing_account_id", F.col("project.id").alias("project_id"), service_col().alias("service"), sku_col().alias("sku")
+    ).agg(F.sum(money("cost")).alias("cost"), F.count(F.lit(1)).alias("rows"))
+    missing = F.grouping_id()
+    level = F.when(missing == 15, 0).when(missing == 7, 1).when(missing == 3, 2).when(missing == 1, 3).otherwise(4)
+    levels = finest.rollup(*ROLLUP_GROUPS).agg(
+        level.alias("level"), F.coalesce(F.sum("cost"), F.lit(0)).alias("cost"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")
+    )
+    parent = [F.when(F.col("level") > i + 1, F.col(c)) for i, c in enumerate(ROLLUP_GROUPS[:3])]
+    whole = F.sum("cost").over(Window.partitionBy("level", *parent))
+    share = F.when(F.col("level") > 0, percent("cost", "whole"))
+    return levels.withColumn("whole", whole).select(
+        "level", *ROLLUP_GROUPS, cents("cost").alias("cost"), share.alias("percent_of_parent"), "rows"
+    )

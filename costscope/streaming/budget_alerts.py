@@ -1,13 +1,14 @@
 """Budget threshold alerts raised continuously as billing rows arrive.
 
-The stream reduces billing rows to exact spend per (billing account,
-project, UTC day) in its state store, which holds one row for each.  Usage
-times may lie in the future, so they don't bound lateness; instead, a row
-exported more than ``lateness`` after its usage began is kept out of the totals
-and written to ``late`` for review.  Each micro-batch:
-
-1. writes the changed day totals to the upsert log ``days`` under its batch id;
-2. reads the latest day totals of the (account, month) pairs it touched;
+The stream keeps no state between micro-batches, so it can run for years: what a
+batch adds to the spend of a (billing account, project, UTC day) goes to a log of
+increments, which compaction folds together.  Usage times may lie in the future, so
+they don't bound lateness; instead, a row exported more than ``lateness`` after
+its usage began is kept out of the totals and written to ``late`` for review.  Each
+micro-batch:
+
+1. writes what it adds to each day to the log ``days`` under its batch id;
+2. sums the days of the (account, month) pairs it touched over the log;
 3. recomputes month-to-date spend per budget and the first crossing day of
    each actual-spend threshold, as the batch job does;
 4. keeps the crossings not raised by an earlier batch and writes them to
@@ -40,6 +41,7 @@ from costscope.streaming.common import (
     read_latest,
     run_to_completion,
     stream_files,
+    sum_per_key,
     write_batch,
 )
 
@@ -56,13 +58,8 @@ def is_late(lateness: str = LATENESS) -> Column:
     return F.coalesce(F.col("export_time") > F.col("usage_start_time") + F.expr(f"interval {lateness}"), F.lit(False))
 
 
-def day_totals(billing: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Streaming exact spend per (account, project entry, UTC day) of all rows that aren't late."""
-    return daily_account_spend(billing.where(~is_late(lateness)))
-
-
-def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, budgets: DataFrame, target: str) -> None:
-    batch = batch.persist()
+def _process_batch(spark: SparkSession, billing: DataFrame, batch_id: int, budgets: DataFrame, target: str) -> None:
+    batch = daily_account_spend(billing).persist()
     try:
         _alerts_for_batch(spark, batch, batch_id, budgets, target)
     finally:
@@ -83,7 +80,7 @@ def _alerts_for_batch(spark: SparkSession, batch: DataFrame, batch_id: int, budg
     # The day log and its compacted base are partitioned by month, so only
     # the touched months are read.
     days = read_latest(
-        spark, f"{target}/days", DAYS, DAY_KEY, where=F.col("month").isin(months), upto_batch=batch_id
+        spark, f"{target}/days", DAYS, DAY_KEY, where=F.col("month").isin(months), upto_batch=batch_id, merge=sum_per_key
     ).drop("month")
     pairs = broadcast_if_small(pairs)
     days = days.join(pairs, (days.billing_account_id == pairs.billing_account_id)
@@ -100,9 +97,9 @@ def _alerts_for_batch(spark: SparkSession, batch: DataFrame, batch_id: int, budg
 
 def start(spark: SparkSession, source: str, budgets: DataFrame, target: str, checkpoint: str,
           lateness: str = LATENESS, available_now: bool = True, max_files_per_trigger: int = FILES_PER_BATCH):
-    totals = day_totals(stream_files(spark, source, BILLING_EXPORT, max_files_per_trigger), lateness)
+    billing = stream_files(spark, source, BILLING_EXPORT, max_files_per_trigger)
     writer = (
-        totals.writeStream.outputMode("update")
+        billing.where(~is_late(lateness)).writeStream
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, bid: _process_batch(spark, df, bid, budgets, target))
     )
@@ -128,8 +125,8 @@ def read_alerts(spark: SparkSession, target: str) -> DataFrame:
 
 
 def compact_days(spark: SparkSession, target: str) -> int | None:
-    """Fold the day log's batches so far into a month-partitioned base of the latest totals."""
-    return compact(spark, f"{target}/days", DAYS, DAY_KEY, partition_by=("month",))
+    """Fold the day log's batches so far into a month-partitioned base of totals."""
+    return compact(spark, f"{target}/days", DAYS, DAY_KEY, partition_by=("month",), merge=sum_per_key)
 
 
 def run_available(spark: SparkSession, source: str, budgets: DataFrame, target: str,

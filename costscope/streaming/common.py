@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+#: Makes one row per key from the rows of a log.
+Merge = Callable[[DataFrame, list[str]], DataFrame]
+
 #: Files that one micro-batch reads at most, so that a first catch-up is cut into batches.
 FILES_PER_BATCH = 1000
 
@@ -63,14 +68,24 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def sum_per_key(log: DataFrame, keys: list[str], amount: str = "spend") -> DataFrame:
+    """The total of ``amount`` for each key of a log of increments."""
+    rest = [c for c in log.columns if c not in (*keys, amount, "batch_id")]
+    total = F.sum(amount).cast(log.schema[amount].dataType).alias(amount)
+    return log.groupBy(*keys, *rest).agg(total).select(*[c for c in log.columns if c != "batch_id"])
+
+
 def _base_root(log_path: str) -> str:
     return log_path.rstrip("/") + "_base"
 
 
 def read_latest(spark: SparkSession, log_path: str, schema: str, keys: list[str], where: Column | None = None,
-                upto_batch: int | None = None) -> DataFrame | None:
+                upto_batch: int | None = None, merge: Merge = latest_per_key) -> DataFrame | None:
     """The current value of every key: the newest compacted base plus the batches after it.
 
+    ``merge`` makes that value from a key's rows: the latest one, or ``sum_per_key``
+    for logs of increments.
+
     ``where`` filters base and batches before the latest row per key is
     taken, so a filter on a partition column prunes files; it must test only
     values that are the same in every version of a key (such as a month
@@ -93,15 +108,15 @@ def read_latest(spark: SparkSession, log_path: str, schema: str, keys: list[str]
     if upto is None:
         if log is None:
             return None
-        return latest_per_key(log if where is None else log.where(where), keys)
+        return merge(log if where is None else log.where(where), keys)
     base = bases.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
     newer = log.where(F.col("batch_id") > upto) if log is not None else None
     rows = base if newer is None else base.unionByName(newer)
-    return latest_per_key(rows if where is None else rows.where(where), keys)
+    return merge(rows if where is None else rows.where(where), keys)
 
 
 def compact(spark: SparkSession, log_path: str, schema: str, keys: list[str],
-            partition_by: tuple[str, ...] = ()) -> int | None:
+            partition_by: tuple[str, ...] = (), merge: Merge = latest_per_key) -> int | None:
     """Write the current value of every key as a new base covering all batches so far.
 
     Readers then read that base and only the batches after it.  The base of
@@ -118,7 +133,7 @@ def compact(spark: SparkSession, log_path: str, schema: str, keys: list[str],
     upto = log.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
-    current = read_latest(spark, log_path, schema, keys, upto_batch=upto)
+    current = read_latest(spark, log_path, schema, keys, upto_batch=upto, merge=merge)
     (
         current.withColumn("upto", F.lit(upto).cast("bigint"))
         .write.mode("overwrite")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from costscope.operators import budgets as batch_budgets
 from costscope.operators import spend
-from costscope.streaming import budget_alerts, cpu_hourly, daily_service_cost
-from tests.builders import billing, budgets, series
+from costscope.streaming import budget_alerts, cpu_hourly, daily_service_cost, export_freshness
+from costscope.streaming.common import run_to_completion
+from tests.builders import billing, budgets, series, ts
 from tests.compare import diff_rows
 
 
@@ -153,3 +156,52 @@ def test_budget_stream_with_a_compacted_day_log_equals_batch(spark, scratch_dir)
     drop_last_commit(cp)
     budget_alerts.run_available(spark, src, bud, target, cp, compact_every=1)
     assert not diff_rows(rows_of(budget_alerts.read_alerts(spark, target).drop("batch_id")), want)
+
+
+def arrivals_of(rows):
+    """Rows, delays and silent hours per account and hour, counted one by one."""
+    hours = {}
+    for r in rows:
+        export, end = ts(r["export"]), ts(r["start"]) + dt.timedelta(hours=1)
+        hours.setdefault((r["account"], export.replace(minute=0, second=0)), []).append((export - end).total_seconds() / 3600)
+    found = []
+    for account, hour in sorted(hours):
+        delays = hours[account, hour]
+        before = [h for a, h in hours if a == account and h < hour]
+        silent = int((hour - max(before)).total_seconds() // 3600) - 1 if before else None
+        found.append((account, hour, len(delays), sum(delays) / len(delays), max(delays), silent))
+    return found
+
+
+def exported(n, seed=4):
+    rng = random.Random(seed)
+    at = [dt.datetime(2024, 1, 1) + dt.timedelta(minutes=rng.randrange(3000)) for _ in range(n)]
+    return [{"account": rng.choice("AB"), "export": str(t), "start": str(t - dt.timedelta(hours=rng.randrange(-3, 40)))} for t in at]
+
+
+def test_hours_of_an_export_do_not_depend_on_how_its_replay_is_split(spark, scratch_dir):
+    rows = exported(120)
+    export = billing(spark, rows + rows[:10]).repartition(5)
+    want = arrivals_of(rows + rows[:10])
+    for slices in (1, 3):
+        target = os.path.join(scratch_dir, f"out{slices}")
+        assert not diff_rows(rows_of(export_freshness.replay(spark, export, target, slices)), want)
+        drop_last_commit(f"{target}/_checkpoint")
+        assert not diff_rows(rows_of(export_freshness.replay(spark, export, target, slices)), want)
+    later = [dict(r, export=r["export"].replace("-01-", "-02-"), start=r["start"].replace("-01-", "-02-")) for r in exported(20, 5) if r["start"] > "2024-01-01"]
+    grown = export_freshness.replay(spark, billing(spark, rows + rows[:10] + later), target)
+    assert not diff_rows(rows_of(grown), arrivals_of(rows + rows[:10] + later))
+    assert export_freshness.replay(spark, export.limit(0), os.path.join(scratch_dir, "none")).count() == 0
+
+
+def test_closed_hours_leave_the_state(spark, scratch_dir):
+    source, target = os.path.join(scratch_dir, "arrivals"), os.path.join(scratch_dir, "out")
+    held = []
+    for day in range(1, 7):
+        rows = [{"account": a, "export": f"2024-01-0{day} {hour}:30", "start": f"2024-01-0{day} 01:00"} for a in "AB" for hour in range(10, 20)]
+        append_files([billing(spark, rows).select(export_freshness.ARRIVAL.names)], source)
+        query = export_freshness.start(spark, source, target, f"{target}/_checkpoint")
+        run_to_completion(query)
+        held.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    assert held == [2] * 6
+    assert export_freshness.read_hours(spark, target).count() == 6 * 20 - 2
