@@ -40,7 +40,7 @@ from costscope.operators import (
     spend,
     waste,
 )
-from costscope.plans import ingest, reports, state
+from costscope.plans import focus, ingest, reports, state
 from costscope.plans.locations import job_dir
 from costscope.sources import billing, inventory, metrics
 from costscope.sources.tables import read_table, table_path
@@ -457,6 +457,12 @@ def idle_vm_cost(spark, d, clock=DEFAULT_CLOCK):
     return waste.idle_vm_cost(idle, waste.vm_cost_attribution(_recent(spark, d, clock), inv))
 
 
+def cleanup_plan(spark, d, clock=DEFAULT_CLOCK):
+    """Disks and static addresses that fall free once the idle VMs are deleted."""
+    idle = waste.idle_vms_by_instance_id(_inventory(spark, d), _cpu_points(spark, d, clock))
+    return waste.cleanup_plan(read_table(spark, d, "scoped_disks"), read_table(spark, d, "scoped_addresses"), idle)
+
+
 def idle_savings_estimate(spark, d, clock=DEFAULT_CLOCK):
     """Per project, the lookback cost of idle VMs plus the charge of unused addresses."""
     inv = _inventory(spark, d)
@@ -572,6 +578,11 @@ def billing_ingest(spark, d, clock=DEFAULT_CLOCK):
     return ingest.read_billing_table(spark, target)
 
 
+def focus_cost_table(spark, d, clock=DEFAULT_CLOCK):
+    """Write the export in the open FOCUS cost format; returns the table."""
+    return focus.write_focus_costs(spark, _export(spark, d), job_dir(spark, "focus_cost_table", d))
+
+
 def inventory_ingest(spark, d, clock=DEFAULT_CLOCK):
     """Write the flat resource inventory table; returns the table."""
     target = job_dir(spark, "inventory_ingest", d)

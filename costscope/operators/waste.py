@@ -6,10 +6,10 @@ Each finding carries a fixed recommendation text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costscope.functions import cents, money
+from costscope.functions import cents, last_segment, money
 from costscope.operators.cpu import avg_cpu_utilization, running, vm_cpu_stats
 from costscope.sources.inventory import listed_projects
 
@@ -257,3 +257,31 @@ __all__ = [
     "unused_static_ips",
     "vm_cost_attribution",
 ]
+
+
+def cleanup_plan(scoped_disks: DataFrame, scoped_addresses: DataFrame, idle: DataFrame) -> DataFrame:
+    """Disks and static addresses that only idle VMs use, so that they fall free with those VMs.
+
+    ``idle`` is ``idle_vms_by_instance_id``.  Each entry of a resource's ``users`` must
+    name an idle VM by project, zone and name; a resource that anything else uses
+    too, or nothing at all, isn't listed.  ``vms`` names the VMs.
+    """
+    def resources(pages: DataFrame, kind: str, listed: str, size: Column) -> DataFrame:
+        each = pages.select("project_id", last_segment("scope").alias("location"), F.explode(listed).alias("r"))
+        return each.select(F.lit(kind).alias("kind"), "project_id", "r.id", "r.name", "location", size.cast("bigint").alias("size_gb"), "r.users")
+
+    columns = ["kind", "project_id", "id", "name", "location", "size_gb"]
+    used = (
+        resources(scoped_disks, "disk", "disks", F.col("r.size_gb"))
+        .union(resources(scoped_addresses, "address", "addresses", F.lit(None)))
+        .distinct().withColumn("user", F.explode("users"))
+    )
+    place = r"projects/([^/]*)/zones/([^/]*)/instances/([^/]*)$"
+    user = [F.regexp_extract("user", place, i).alias(x) for i, x in enumerate(("vm_project", "vm_zone", "vm_name"), 1)]
+    vms = idle.select(F.col("project_id").alias("vm_project"), F.col("zone").alias("vm_zone"), F.col("name").alias("vm_name"), F.lit(True).alias("idle"))
+    return (
+        used.select(*columns, *user).join(vms.distinct(), ["vm_project", "vm_zone", "vm_name"], "left")
+        .groupBy(*columns)
+        .agg(F.bool_and(F.coalesce("idle", F.lit(False))).alias("free"), F.array_sort(F.collect_set("vm_name")).alias("vms"))
+        .where("free").drop("free")
+    )

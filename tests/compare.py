@@ -8,6 +8,10 @@ import math
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return [_norm(x) for x in v]
+    if hasattr(v, "asDict"):  # a struct, which the other engine returns as a dictionary
+        return v.asDict()
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, dt.datetime):

@@ -269,3 +269,20 @@ def test_idle_savings_estimate_adds_vm_cost_and_address_charges(spark):
         "p2": (0, 0.0, 2, 14.4, 14.4),
         "p3": (0, 0.0, 0, 0.0, 0.0),
     }
+
+
+def test_cleanup_plan_lists_what_only_idle_vms_use(spark):
+    vm = lambda project, zone, name: f"https://api/projects/{project}/zones/{zone}/instances/{name}"
+    inv = instance_inventory(instances(spark, [("p1", "zones/z1", [{"id": i, "name": n} for i, n in enumerate(["idle", "idle2", "busy"])])]))
+    points = cpu_points(series(spark, [{"instance_id": "busy", "points": [("2024-01-29", 0.9)]}]), AS_OF)
+    idle = waste.idle_vms_by_instance_id(inv, points)
+    listed = [
+        {"id": 1, "name": "free", "size_gb": None, "users": [vm("p1", "z1", "idle2"), vm("p1", "z1", "idle"), vm("p1", "z1", "idle")]},
+        {"id": 2, "name": "shared", "users": [vm("p1", "z1", "idle"), vm("p1", "z1", "busy")]},
+        {"id": 3, "name": "elsewhere", "users": [vm("p2", "z1", "idle")]}, {"id": 4, "name": "unused", "users": []}, {"id": 5, "name": "unknown", "users": None},
+        {"id": 6, "name": "partly", "users": [vm("p1", "z1", "idle"), None]},
+    ]
+    d = disks(spark, [("p1", "zones/z1", listed), ("p1", "zones/z1", listed), ("p1", "zones/z2", None)])
+    a = addresses(spark, [("p1", "regions/r1", [{"id": 1, "name": "ip", "users": [vm("p1", "z1", "idle")]}, {"id": 2, "name": "rule", "users": ["https://api/forwardingRules/f"]}])])
+    rows = sorted(tuple(r) for r in waste.cleanup_plan(d, a, idle).collect())
+    assert rows == [("address", "p1", 1, "ip", "r1", None, ["idle"]), ("disk", "p1", 1, "free", "z1", None, ["idle", "idle2"])]
