@@ -30,8 +30,16 @@ DOCUMENTS_PER_LANGUAGE = 300
 #: Words of the fitted sample per language, at most.
 WORDS_PER_LANGUAGE = 60_000
 
+#: Neighbouring words that the sample takes from each document, at most.
+WORDS_PER_DOCUMENT = 400
+
 FEATURES = 1 << 16
+
+#: Words of a chain that the field is fitted on.
 CHAIN_WORDS = 64
+
+#: Words read in one chain, and how many of them at either end are there for their evidence only.
+READ_WORDS, MARGIN = 128, 16
 RUN_WORDS = 16
 STEPS = 40
 UNKNOWN = "und"
@@ -52,13 +60,18 @@ def _features(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return (mix(np.concatenate(found)) % np.uint64(FEATURES)).astype(np.int64), np.concatenate(owner)
 
 
-def _chains(words: Words) -> np.ndarray:
-    """Word numbers in rows of ``CHAIN_WORDS`` neighbours from one text, filled up with -1."""
+def _chains(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers in rows of ``READ_WORDS`` neighbours from one text, filled up with -1, and the places to take results from.
+
+    Chains overlap, so that a word is judged with at least ``MARGIN`` words on either side, where its text has them.
+    """
+    step = READ_WORDS - 2 * MARGIN
     within = np.arange(len(words.starts)) - words.first[words.doc]
-    new = within % CHAIN_WORDS == 0
-    chains = np.full((int(new.sum()), CHAIN_WORDS), -1)
-    chains[np.cumsum(new) - 1, within % CHAIN_WORDS] = np.arange(len(within))
-    return chains
+    own = np.flatnonzero(within % step == 0)
+    begins = own - np.minimum(within[own], MARGIN)
+    chains = begins[:, None] + np.arange(READ_WORDS)
+    chains[chains >= words.first[words.doc[own] + 1][:, None]] = -1
+    return chains, (chains >= own[:, None]) & (chains < own[:, None] + step)
 
 
 def _marginals(emissions: np.ndarray, filled: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,22 +114,28 @@ class Field:
         _, chosen, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         features, owner = _features(words, chosen)
         scores = np.stack([np.bincount(owner, self.features[features, k], len(chosen)) for k in range(len(self.languages))], 1)
-        chains = _chains(words).T
+        chains, taken = (x.T for x in _chains(words))
         single, _ = _marginals(scores[inverse][chains], chains >= 0, self.transitions)
         result = np.empty((len(words.starts), len(self.languages)))
-        result[chains[chains >= 0]] = single[chains >= 0]
+        result[chains[taken]] = single[taken]
         return result
 
 
 def fit_field(docs: DataFrame) -> Field:
     """Fit the field on a sample of ``docs`` (doc_id, text, lang); rows without text or lang teach nothing."""
     known = docs.where("text is not null and lang is not null")
+    # A bound on the hash leaves little more than the sample to be ranked, however frequent a language is.
+    counts = known.groupBy("lang").count()
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    few = known.select("doc_id", "lang").join(F.broadcast(counts), "lang").where(place <= 2 * DOCUMENTS_PER_LANGUAGE / F.col("count") * (1 << 40))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.select("doc_id", "lang").withColumn("_rank", rank).where(F.col("_rank") <= DOCUMENTS_PER_LANGUAGE).select("doc_id")
-    ids = [x.doc_id for x in chosen.collect()]
-    sample = known.select("doc_id", "text", "lang").where(F.col("doc_id").isin(ids)).toPandas().sort_values(["lang", "doc_id"])
+    ids = [x.doc_id for x in few.withColumn("_rank", rank).where(F.col("_rank") <= DOCUMENTS_PER_LANGUAGE).select("doc_id").collect()]
+    split = F.split("text", r"[\x20\x09-\x0D]+")
+    begin = F.pmod(F.xxhash64("text"), F.greatest(F.size(split) - WORDS_PER_DOCUMENT + 1, F.lit(1))).cast("int") + 1
+    part = F.array_join(F.slice(split, begin, WORDS_PER_DOCUMENT), " ").alias("text")
+    sample = known.where(F.col("doc_id").isin(ids)).select("doc_id", part, "lang").toPandas().sort_values(["lang", "doc_id"])
     languages = sorted(sample["lang"].unique())
-    if not languages:
+    if not sample["text"].str.strip().any():
         return Field([], np.zeros((FEATURES, 0)), np.zeros((0, 0)))
     words = split_words(pa.array(sample["text"], pa.string()))
     labels = np.searchsorted(languages, sample["lang"].to_numpy())[words.doc]

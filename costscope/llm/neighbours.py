@@ -30,7 +30,9 @@ MIN_SHARDS = 6
 BLOCK_QUERIES = 4096
 
 DEGREE = 32
-BEAM = 48
+
+#: Nodes that a search keeps: while the graph grows, and for queries, which need more to find most neighbours in a full shard.
+BEAM, QUERY_BEAM = 48, 192
 RELAXATION = 1.2
 
 
@@ -164,7 +166,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         lengths = np.sqrt((targets**2).sum(1, keepdims=True))
         aims = np.column_stack([targets / lengths * np.sqrt(squares.max()), np.zeros(len(targets))]).astype(np.float32)
         edges, ids = np.stack(nodes["edges"]), nodes["ids"].to_numpy()
-        beam = max(BEAM, 2 * k)
+        beam = max(QUERY_BEAM, 2 * k)
         parts = [none]
         for at in range(0, len(targets), 512):
             found, _ = _beam_search(lifted, edges, 0, aims[at : at + 512], beam)

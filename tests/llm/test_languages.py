@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+import itertools
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from costscope.llm import languages
+from costscope.llm.text import split_words
 from tests.llm.rows import ODD_TEXTS, documents
 
 # Syllables of three made-up languages.
@@ -45,3 +49,34 @@ def test_nothing_to_learn_from(spark):
     field = languages.fit_field(docs)
     assert {r.lang_pred for r in languages.detect_languages(docs, field).collect()} == {"und"}
     assert languages.detect_languages(docs.limit(0), field).count() == 0
+    empty = docs.withColumn("lang", F.lit("aa")).withColumn("text", F.lit(" "))
+    assert languages.fit_field(empty).languages == []
+
+
+def test_probabilities_equal_those_of_listing_all_labellings():
+    rng = np.random.default_rng(2)
+    scores, moves = rng.normal(size=(5, 2, 3)), rng.normal(size=(3, 3))
+    filled = np.array([[True, True]] * 3 + [[True, False]] * 2)
+    single, pairs = languages._marginals(scores, filled, moves)
+    expected_pairs = np.zeros((3, 3))
+    for chain, size in enumerate((5, 3)):
+        weights = {x: np.exp(sum(scores[t, chain, k] for t, k in enumerate(x)) + sum(moves[a, b] for a, b in zip(x, x[1:]))) for x in itertools.product(range(3), repeat=size)}
+        whole = sum(weights.values())
+        for t in range(size):
+            expected = [sum(w for x, w in weights.items() if x[t] == k) / whole for k in range(3)]
+            assert np.allclose(single[t, chain], expected)
+        for x, w in weights.items():
+            for a, b in zip(x, x[1:]):
+                expected_pairs[a, b] += w / whole
+    assert np.allclose(pairs, expected_pairs)
+
+
+def test_a_long_text_is_labelled_as_in_one_chain(spark, monkeypatch):
+    field = fitted(spark)
+    text = " ".join(speech("aabbcc"[2 * (i % 3) :][:2], i, 23) for i in range(9))
+    words = split_words(pa.array(["ka lo", text, None, "mi"]))
+    cut = field.probabilities(words)
+    monkeypatch.setattr(languages, "READ_WORDS", 1000)
+    whole = field.probabilities(words)
+    assert len(whole) == 9 * 23 + 3 and np.allclose(cut.sum(1), 1)
+    assert (cut.argmax(1) == whole.argmax(1)).all() and np.abs(cut - whole).max() < 0.01
