@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 
 from costscope.llm import licenses
@@ -48,5 +49,28 @@ def test_other_wordings_are_judged_by_the_share_of_words_in_place(spark):
     assert [(r.labels, round(r.score, 6)) for r in rows] == [(label, round(share, 6)) for label, share in texts.values()]
 
 
+def test_the_index_finds_what_trying_every_template_finds(spark):
+    rng = random.Random(4)
+    words = " ".join(text for _, text, _ in licenses.TEMPLATES).split()
+    texts = []
+    for _, text, _ in licenses.TEMPLATES * 4:
+        parts = [w if rng.random() < 0.9 else rng.choice(words) for w in text.split()]
+        texts.append(" ".join([*rng.choices(words, k=rng.randrange(4)), *parts[rng.randrange(3) :], *rng.choices(words, k=3)]))
+    for row in licenses.scan_licenses(documents(spark, texts)).collect():
+        found, best = set(filter(None, row.base_labels.split(","))), 0
+        split = texts[row.doc_id].split()
+        for label, text, key in licenses.TEMPLATES:
+            parts, phrase = text.split(), key.split()
+            at = text[: text.index(key)].count(" ")
+            for i in range(len(split)):
+                if split[i : i + len(phrase)] == phrase:
+                    share = sum(0 <= i - at + k < len(split) and split[i - at + k] == w for k, w in enumerate(parts)) / len(parts)
+                    if share >= licenses.MIN_SHARE:
+                        found.add(label)
+                        best = max(best, share)
+        assert row.labels == ",".join(sorted(found))
+        assert row.score == (1 if row.n_base else best)
+
+
 def test_no_documents(spark):
     assert licenses.scan_licenses(documents(spark, ["x"]).limit(0)).count() == 0
