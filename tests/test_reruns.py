@@ -109,3 +109,14 @@ def test_budgets_join_on_account_and_project(spark):
     account = budgets(spark, [{"budget": "b", "amount": 100}])
     plan = batch_budgets.budget_forecast_alerts(billing(spark, []), account, ts("2024-01-15"))._jdf.queryExecution().optimizedPlan().toString()
     assert " OR " not in plan and "2024-01-15" in plan and "2024-01-01" in plan
+
+
+def test_a_repeated_cpu_load_adds_no_rows(spark, scratch_dir):
+    page = [{"instance_id": "vm", "points": [("2024-01-01 10:05", 0.1), ("2024-01-02 10:35", 0.3)]}, {"instance_id": "vm2", "zone": None, "points": [("2024-01-01 10:05", 0.1)]}]
+    for _ in range(3):
+        ingest.ingest_cpu_points(series(spark, page), scratch_dir)
+    assert spark.read.parquet(scratch_dir).count() == 3
+    ingest.ingest_cpu_points(series(spark, [{"instance_id": "vm", "points": [("2024-01-01 10:05", 0.4), ("2024-01-03 10:05", 0.2)]}]), scratch_dir)
+    assert spark.read.parquet(scratch_dir).count() == 5
+    points = ingest.read_cpu_point_table(spark, scratch_dir).where("instance_id = 'vm'").collect()
+    assert sorted(round(r["cpu_percent"]) for r in points) == [20, 30, 40]
