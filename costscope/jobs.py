@@ -40,7 +40,7 @@ from costscope.operators import (
     spend,
     waste,
 )
-from costscope.plans import focus, ingest, reports, state
+from costscope.plans import cpu_history, focus, ingest, reports, state
 from costscope.plans.locations import job_dir
 from costscope.sources import billing, inventory, metrics
 from costscope.sources.tables import read_table, table_path
@@ -377,6 +377,19 @@ def cpu_by_vm_state(spark, d, clock=DEFAULT_CLOCK):
     return history.cpu_by_vm_state(read_table(spark, d, "instance_listings"), metrics.cpu_metric_points(_series(spark, d)))
 
 
+def vm_busy_sessions(spark, d, clock=DEFAULT_CLOCK):
+    """Stretches of high CPU load per instance label and zone."""
+    return cpu.vm_busy_sessions(metrics.cpu_metric_points(_series(spark, d)))
+
+
+def cpu_quantile_history(spark, d, clock=DEFAULT_CLOCK):
+    """Store a sketch of each day's CPU load; returns the percentiles per project over the last seven days."""
+    target = job_dir(spark, "cpu_quantile_history", d)
+    cpu_history.write_day_sketches(metrics.cpu_metric_points(_series(spark, d)), target)
+    today = clock.fleet_as_of.date()
+    return cpu_history.cpu_quantiles(spark, target, today - dt.timedelta(days=clock.cpu_days - 1), today)
+
+
 def cpu_p95_approx(spark, d, clock=DEFAULT_CLOCK):
     """Approximate 95th percentile CPU per instance label over seven days."""
     return cpu.cpu_p95_approx(_cpu_points(spark, d, clock))

@@ -169,3 +169,20 @@ def orphan_cpu_series(points: DataFrame, inventory: DataFrame) -> DataFrame:
     return series.join(keys, ["project_id", "zone", "instance_id"], "left_anti").select(
         "project_id", "instance_id", "zone", "points", "last_ts"
     )
+
+
+def vm_busy_sessions(points: DataFrame, limit: float = 60.0, gap_hours: int = 4) -> DataFrame:
+    """Stretches of high load per instance label and zone: points above ``limit`` percent less than ``gap_hours`` apart.
+
+    Quieter points within a stretch neither end it nor count.  ``session_end`` is the
+    time of the last high point, so a single one makes a session of no length.
+    """
+    # Session windows also join points that are exactly the gap apart.
+    gap = f"{gap_hours * 3_600_000_000 - 1} microseconds"
+    sessions = points.where(F.col("cpu_percent") > limit).groupBy(
+        "project_id", "instance_id", "zone", F.session_window("ts", gap).alias("session")
+    ).agg(F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("points"), F.avg("cpu_percent").alias("avg_cpu_percent"),
+          F.max("cpu_percent").alias("max_cpu_percent"))
+    return sessions.select(
+        "project_id", "instance_id", "zone", F.col("session.start").alias("session_start"), "session_end", "points", "avg_cpu_percent", "max_cpu_percent"
+    )

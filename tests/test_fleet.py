@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+import datetime as dt
 import math
 import random
 
@@ -9,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from costscope.operators import cpu, waste
-from costscope.plans import reports
+from costscope.plans import cpu_history, reports
 from costscope.sources import address_inventory, cpu_points, disk_inventory, instance_inventory
 from costscope.sources.inventory import listed_projects
+from costscope.sources.metrics import cpu_metric_points
 from tests.builders import addresses, disks, instances, series
 
 AS_OF = "2024-01-29T14:00:00"
@@ -286,3 +289,18 @@ def test_cleanup_plan_lists_what_only_idle_vms_use(spark):
     a = addresses(spark, [("p1", "regions/r1", [{"id": 1, "name": "ip", "users": [vm("p1", "z1", "idle")]}, {"id": 2, "name": "rule", "users": ["https://api/forwardingRules/f"]}])])
     rows = sorted(tuple(r) for r in waste.cleanup_plan(d, a, idle).collect())
     assert rows == [("address", "p1", 1, "ip", "r1", None, ["idle"]), ("disk", "p1", 1, "free", "z1", None, ["idle", "idle2"])]
+
+
+def test_percentiles_over_several_days_come_from_their_sketches(spark, scratch_dir):
+    rng = random.Random(8)
+    loads = {f"2024-01-{day:02}": [rng.random() ** 3 for _ in range(800)] for day in range(1, 6)}
+    pages = [
+        {"instance_id": "vm", "points": [(f"{day} {i // 60:02}:{i % 60:02}", x) for i, x in enumerate(some)]} for day, some in loads.items()
+    ]
+    cpu_history.write_day_sketches(cpu_metric_points(series(spark, pages[:3])), scratch_dir)
+    cpu_history.write_day_sketches(cpu_metric_points(series(spark, pages[2:])), scratch_dir)
+    row = cpu_history.cpu_quantiles(spark, scratch_dir, dt.date(2024, 1, 2), dt.date(2024, 1, 4)).first()
+    values = sorted(100 * x for day in ("02", "03", "04") for x in loads[f"2024-01-{day}"])
+    assert row["points"] == len(values) == 2400
+    for share, found in zip((0.5, 0.95, 0.99), row[2:]):
+        assert abs(bisect.bisect(values, found) / 2400 - share) < 0.01
