@@ -95,12 +95,12 @@ def mix_sources(docs: DataFrame, entropy: float = 0.98, max_passes: float = 4.0)
     source; a null source is a source too, and columns named like the two new
     ones are replaced.  Every row is used once at least, repeated rows alike.
     """
-    plan = plan_passes(docs, entropy, max_passes).select(F.col("source").alias("_source"), "passes", "places")
+    plan = plan_passes(docs, entropy, max_passes).select(*(F.col(x).alias(f"_{x}") for x in ("source", "passes", "places")))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS))
-    last = (_place(block, F.col("passes") + 1) < F.col("places")).cast("bigint")
+    last = (_place(block, F.col("_passes") + 1) < F.col("_places")).cast("bigint")
     columns = [x for x in docs.columns if x not in ("pass", "place")]
     return (
         docs.select(columns).join(plan, F.col("source").eqNullSafe(F.col("_source")))
-        .select(*columns, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("passes") + last)).alias("pass"))
+        .select(*columns, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_passes") + last)).alias("pass"))
         .withColumn("place", _place(block, F.col("pass")))
     )

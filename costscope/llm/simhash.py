@@ -68,18 +68,17 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return _with_fingerprint(docs.select("doc_id", "text"), shingle_words, ["doc_id"])
 
 
-def _with_fingerprint(docs: DataFrame, shingle_words: int, columns: list[str] | None = None) -> DataFrame:
-    """``columns`` of ``docs``, or all, and ``fingerprint``."""
-    columns = columns or docs.columns
+def _with_fingerprint(docs: DataFrame, shingle_words: int, columns: list[str], name: str = "fingerprint") -> DataFrame:
+    """``columns`` of ``docs`` and the fingerprint of its texts."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, offsets = text_bytes(batch["text"])
             data, offsets = data.tobytes(), offsets.tolist()
             found = [fingerprint(data[a:b], shingle_words) for a, b in zip(offsets, offsets[1:])]
-            yield batch.select(columns).append_column("fingerprint", pa.array(np.array(found, np.uint64).view(np.int64)))
+            yield batch.select(columns).append_column(name, pa.array(np.array(found, np.uint64).view(np.int64)))
 
-    return docs.mapInArrow(compute, StructType([*docs.select(columns).schema, StructField("fingerprint", LongType())]))
+    return docs.mapInArrow(compute, StructType([*docs.select(columns).schema, StructField(name, LongType())]))
 
 
 def _blocks(n: int, max_bits: int) -> int:
@@ -188,7 +187,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
 
     unclear = docs.join(shared, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
     row = F.struct(*docs.columns)
-    one = _with_fingerprint(unclear, shingle_words).groupBy("doc_id", "fingerprint").agg(F.min_by(row, F.xxhash64(*docs.columns)).alias("row"))
+    one = _with_fingerprint(unclear, shingle_words, docs.columns, "_fingerprint").groupBy("doc_id", "_fingerprint").agg(F.min_by(row, F.xxhash64(*docs.columns)).alias("row"))
     chosen = fates.where("fingerprint = kept_print").select("kept_id", "kept_print")
-    same = (one.fingerprint == chosen.kept_print) & one.doc_id.eqNullSafe(chosen.kept_id)
+    same = (one["_fingerprint"] == chosen.kept_print) & one.doc_id.eqNullSafe(chosen.kept_id)
     return clear.union(one.join(chosen, same, "left_semi").select("row.*"))

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``, or a folder in the warehouse where that is unset."""
+    """The session's ``spark.checkpoint.dir``; where that is unset, a folder in the warehouse, on a single machine only."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_intermediate"
 
 

@@ -44,3 +44,18 @@ def test_one_row_stays_of_rows_that_share_an_id_or_have_none(spark, scratch_dir)
     found = sorted(((r.doc_id or 0, " ".join(words_of(r.text))) for r in cut))
     either = next(t for i, t in found if t in (texts[4], near))
     assert found == sorted([(1, texts[0]), (2, texts[1]), (0, texts[2]), (3, texts[3]), (3, texts[5]), (0, either), (5, texts[6]), (7, texts[7]), (8, "")])
+
+
+def test_further_columns_pass_through_every_stage(spark, scratch_dir):
+    texts = [prose(i, 200) for i in range(12)]
+    names = ["fingerprint", "passes", "places", "score", "kept", "words", "block", "root", "component_id", "anchor", "weight", "count", "id"]
+    rows = [(i // 2 if i < 4 else i, t, "en", f"s{i % 3}", len(t), *[f"{name}{i}" for name in names]) for i, t in enumerate(texts)]
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint, " + ", ".join(f"`{x}` string" for x in names)
+    docs = spark.createDataFrame([*rows, rows[5]], schema)
+    spark.createDataFrame([(i, 1, 0) for i in range(12)], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, scratch_dir)
+        found = {tuple(r) for r in docs.collect()}
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", *names], name
+        assert found == set(rows), name
+    assert {r.doc_id for r in corpus_pipeline.pack_sequences(spark, docs, scratch_dir).collect()} == {r[0] for r in rows}
