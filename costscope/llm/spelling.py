@@ -16,6 +16,10 @@ near words are found by what an edit must leave alike:
 
 A list for a single gram would hold a share of all words, however many there
 are; one for three rare grams holds few.
+
+Joins with list entries or stored forms carry the hint ``merge``: Spark judges a table by its compressed files, and
+not by the rows made from it, of which each word has 20 or more.  It would take
+large tables for small ones and collect them in the driver's memory to broadcast them.
 """
 
 from __future__ import annotations
@@ -108,7 +112,7 @@ def near_words(words: DataFrame) -> DataFrame:
     others = entries.select("list", F.col("word").alias("near"), F.col("n").alias("near_n"))
     # One direction is compared and then turned round.
     close = (F.col("word") < F.col("near")) & (F.abs(F.length("word") - F.length("near")) <= 1)
-    pairs = entries.join(others, "list").where(close).where(F.levenshtein("word", "near", 1) == 1)
+    pairs = entries.join(others.hint("merge"), "list").where(close).where(F.levenshtein("word", "near", 1) == 1)
     pairs = pairs.groupBy("word", "near").agg(F.first("n").alias("n"), F.first("near_n").alias("near_n"))
     both = F.array(F.struct("word", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
     return pairs.select(F.inline(both))
@@ -118,7 +122,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     """``word`` and ``root``, the end of its chain of forms, for every row of ``forms`` (word, form)."""
     found = stored(forms.select("word", F.col("form").alias("root")))
     while True:
-        further = found.select(F.col("word").alias("root"), F.col("root").alias("next"))
+        further = found.select(F.col("word").alias("root"), F.col("root").alias("next")).hint("merge")
         if found.join(further, "root", "left_semi").isEmpty():
             return found
         # Each round doubles the steps taken.
@@ -148,4 +152,4 @@ def group_spellings(words: DataFrame, least_characters: int = 6, least_count: in
         F.when(known, F.col("form_n")).alias("form_n"),
     ))
     roots = _roots(found.where("form is not null"))
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

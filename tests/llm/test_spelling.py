@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from costscope.llm import spelling
+from costscope.llm.storage import stored
 from tests.llm.rows import documents
 
 
@@ -67,3 +68,11 @@ def test_words_of_texts(spark):
 
 def test_no_words(spark):
     assert spelling.group_spellings(spark.createDataFrame([], "word string")).count() == 0
+
+
+def test_words_are_not_broadcast(spark):
+    words = stored(spark.createDataFrame([("letter", 9), ("letters", 50), ("lettres", 7)], "word string, n bigint"))
+    occurrences = spark.createDataFrame([(w,) for w in ["letter"] * 5 + ["letters"] * 25], "word string")
+    for found in (spelling.near_words(words), spelling.group_spellings(occurrences)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
