cpu_metric_ingest: shuffle CPU points once to load them and once to read them

Symptom: Loading CPU points moved each point through three shuffles, about 144 MB for a 0.02 GB input of 1.54 million points.
Evidence: The load shuffled 36 MB to drop repeated points and 42 MB to lay them out by day; reading the table back shuffled 67 MB of partial results, each holding its value and name twice, though only 0.6 % of the raw points repeat.
Fix: A first load deals the raw points out in ranges of day and series, drops copies there and writes the days from the same partitions; loads into an existing table still compare and rebalance as before. Reading deals the rows out by series and day, without a partial step before it, and keeps the largest value with its name once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 547 -> 381 s, shuffle 1.91 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.50 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 1490 -> 1292 s, shuffle 12.11 -> 3.47 GB, spill 1.17 -> 0.00 GB, read 2.63 -> 3.06 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 764 -> 343 s, shuffle 2.69 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.51 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costscope.functions import utc_date, utc_instant
@@ -45,26 +45,41 @@ def _raw_points(series: DataFrame, metric_type: str) -> DataFrame:
     )
 
 
-def _distinct_points(points: DataFrame) -> DataFrame:
-    return points.groupBy(*POINT_KEY).agg(
+def _distinct_points(points: DataFrame, *parts: str) -> DataFrame:
+    return points.groupBy(*parts, *POINT_KEY).agg(
         F.max("cpu_percent").alias("cpu_percent"), F.max("instance_name").alias("instance_name")
     )
 
 
-def cpu_metric_points(series: DataFrame, metric_type: str = CPU_METRIC) -> DataFrame:
+def cpu_metric_points(series: DataFrame, metric_type: str = CPU_METRIC,
+                      parts: dict[str, Column] | None = None, in_order: bool = False) -> DataFrame:
     """All CPU points of all times, one row per distinct point.
 
     Columns: project_id, instance_id, instance_name, zone, ts, cpu_percent
     (the fraction times 100), usage_date (UTC date of ts).
+
+    ``parts`` names columns computed from ``ts``, which the result has too.  All
+    points of a series that agree in them come out in one partition, so grouping
+    or joining by series and parts needs no further shuffle.  With ``in_order``
+    the partitions are ranges of the parts instead, and of points within them,
+    which suits writing a table partitioned by the parts.
     """
-    return _distinct_points(_raw_points(series, metric_type)).select(
+    parts = parts or {}
+    points = _raw_points(series, metric_type)
+    if in_order:
+        points = points.repartitionByRange(*parts.values(), *POINT_KEY)
+    elif parts:
+        points = points.repartition("project_id", "instance_id", "zone", *parts.values())
+    points = points.withColumns(parts)  # only now, so that they aren't shuffled
+    derived = {"usage_date": utc_date("ts")} | {name: F.col(name) for name in parts}
+    return _distinct_points(points, *parts).select(
         "project_id",
         "instance_id",
         "instance_name",
         "zone",
         "ts",
         "cpu_percent",
-        utc_date("ts").alias("usage_date"),
+        *[column.alias(name) for name, column in derived.items()],
     )
 
 

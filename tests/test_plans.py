@@ -5,6 +5,10 @@ from __future__ import annotations
 import pytest
 
 from costscope import jobs
+from costscope.functions import utc_date
+from costscope.plans import ingest
+from costscope.sources.metrics import cpu_metric_points
+from tests.builders import series
 
 
 def plan_text(df) -> str:
@@ -49,3 +53,35 @@ def test_batch_jobs_run_without_python_udfs(spark, sf0001, name):
 def test_vm_matching_is_an_equi_join(spark, sf0001):
     text = formatted(jobs.idle_vms_by_instance_id(spark, sf0001))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def shuffles(df) -> list[str]:
+    return [line for line in plan_text(df).splitlines() if "Exchange" in line]
+
+
+# Points that come again with another value or name, and labels, values and names that are missing.
+ODD_PAGES = [
+    {"instance_id": "a", "points": [("2024-01-01 10:00", 0.1), ("2024-01-01 23:59", 0.2), ("2024-01-02 00:00", None)]},
+    {"instance_id": "a", "instance_name": "b", "points": [("2024-01-01 10:00", 0.3), ("2024-01-02 00:00", 0.1)]},
+    {"instance_id": "a", "instance_name": None, "points": [("2024-01-01 10:00", 0.3)]},
+    {"instance_id": None, "points": [("2024-01-01 10:00", 0.5), ("2024-01-01 10:00", 0.5)]},
+    {"instance_id": "a", "zone": None, "points": [("2024-01-01 10:00", 0.6), ("2024-01-03 10:00", 0.7)]},
+    {"instance_id": "c", "points": []},
+]
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_points_are_made_distinct_in_the_shuffle_that_deals_them_by_day(spark, in_order):
+    pages = series(spark, ODD_PAGES)
+    by_day = cpu_metric_points(pages, parts={"usage_date": utc_date("ts")}, in_order=in_order)
+    assert len(shuffles(by_day)) == 1
+    assert ("rangepartitioning" in shuffles(by_day)[0]) == in_order
+    assert sorted(map(str, by_day.collect())) == sorted(map(str, cpu_metric_points(pages).collect()))
+
+
+def test_the_loaded_point_table_is_shuffled_by_series_and_day_only(spark, scratch_dir):
+    pages = series(spark, ODD_PAGES)
+    ingest.ingest_cpu_points(pages, scratch_dir)
+    table = ingest.read_cpu_point_table(spark, scratch_dir)
+    assert len(shuffles(table)) == 1 and "partial_" not in plan_text(table).split("Exchange")[1]
+    assert sorted(map(str, table.collect())) == sorted(map(str, cpu_metric_points(pages).collect()))
