cpu_hour_of_week_profile: shuffle CPU points once and average them in sorted order

Symptom: The weekly CPU profile wrote and read 79 MB of shuffle data for a 0.02 GB input of 1.54 million points.
Evidence: Repeated points were dropped in a shuffle by exact time (32 MB), which scattered each hour's points over all partitions, so a second shuffle by hour of the week (48 MB) could combine almost none of them.
Fix: Points are dealt out by series and local hour of the week in one shuffle; there one sort serves dropping the copies and averaging each hour with window functions. Points that don't come dealt out this way are still grouped with partial sums.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 362 -> 331 s, shuffle 1.07 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 1208 -> 1038 s, shuffle 6.54 -> 2.47 GB, spill 0.09 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 332 -> 326 s, shuffle 1.11 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -369,7 +369,7 @@ def cpu_daily_avg(spark, d, clock=DEFAULT_CLOCK):
 
 def cpu_hour_of_week_profile(spark, d, clock=DEFAULT_CLOCK):
     """Mean CPU per instance by New York weekday and hour."""
-    return cpu.cpu_hour_of_week_profile(metrics.cpu_metric_points(_series(spark, d)))
+    return cpu.cpu_hour_of_week_profile(metrics.cpu_metric_points(_series(spark, d), parts=cpu.hour_of_week()))
 
 
 def cpu_by_vm_state(spark, d, clock=DEFAULT_CLOCK):

@@ -9,7 +9,7 @@ so the match is an equi-join on (project_id, zone, key).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costscope.functions import local_time, utc_date
@@ -41,17 +41,30 @@ def cpu_daily_avg(points: DataFrame) -> DataFrame:
     )
 
 
+def hour_of_week(tz: str = "America/New_York") -> dict[str, Column]:
+    """Local weekday (1 = Monday .. 7 = Sunday) and hour of a point."""
+    lt = local_time("ts", tz)
+    return {"weekday": F.weekday(lt) + F.lit(1), "hour": F.hour(lt)}
+
+
 def cpu_hour_of_week_profile(points: DataFrame, tz: str = "America/New_York",
                              start: int = 8, end: int = 18) -> DataFrame:
-    """Mean CPU per instance by local weekday (1 = Monday .. 7 = Sunday) and hour."""
-    lt = local_time("ts", tz)
-    g = points.groupBy(
-        "project_id",
-        "instance_id",
-        "zone",
-        (F.weekday(lt) + F.lit(1)).alias("weekday"),
-        F.hour(lt).alias("hour"),
-    ).agg(F.avg("cpu_percent").alias("avg_cpu_percent"), F.count(F.lit(1)).alias("points"))
+    """Mean CPU per instance by local weekday (1 = Monday .. 7 = Sunday) and hour.
+
+    Points made with ``hour_of_week(tz)`` as their parts lie together and sorted by
+    hour of the week, so windows over them need neither a shuffle nor hash tables.
+    Other points are grouped, with partial sums before the shuffle.
+    """
+    key = ["project_id", "instance_id", "zone", "weekday", "hour"]
+    mean, count = F.avg("cpu_percent"), F.count(F.lit(1))
+    if {"weekday", "hour"} <= {*points.columns}:
+        in_hour = Window.partitionBy(*key).orderBy("ts")
+        whole = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        g = points.select(
+            *key, mean.over(whole).alias("avg_cpu_percent"), count.over(whole).alias("points"), F.row_number().over(in_hour).alias("n")
+        ).where("n = 1").drop("n")
+    else:
+        g = points.withColumns(hour_of_week(tz)).groupBy(*key).agg(mean.alias("avg_cpu_percent"), count.alias("points"))
     return g.withColumn(
         "in_business_hours",
         (F.col("weekday") <= 5) & (F.col("hour") >= start) & (F.col("hour") < end),

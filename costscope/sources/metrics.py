@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costscope.functions import utc_date, utc_instant
@@ -51,6 +51,20 @@ def _distinct_points(points: DataFrame, *parts: str) -> DataFrame:
     )
 
 
+def _distinct_points_by_sorting(points: DataFrame, *parts: str) -> DataFrame:
+    """As ``_distinct_points``, for points whose copies share a partition already.
+
+    One sort replaces the hash tables of a grouping, and its order serves later
+    windows over series and parts too.
+    """
+    copies = Window.partitionBy("project_id", "instance_id", "zone", *parts, "ts")
+    return (
+        points.withColumn("instance_name", F.max("instance_name").over(copies))
+        .withColumn("copy", F.row_number().over(copies.orderBy(F.desc("cpu_percent"))))
+        .where("copy = 1")
+    )
+
+
 def cpu_metric_points(series: DataFrame, metric_type: str = CPU_METRIC,
                       parts: dict[str, Column] | None = None, in_order: bool = False) -> DataFrame:
     """All CPU points of all times, one row per distinct point.
@@ -64,15 +78,16 @@ def cpu_metric_points(series: DataFrame, metric_type: str = CPU_METRIC,
     the partitions are ranges of the parts instead, and of points within them,
     which suits writing a table partitioned by the parts.
     """
-    parts = parts or {}
+    parts, distinct = parts or {}, _distinct_points
     points = _raw_points(series, metric_type)
     if in_order:
         points = points.repartitionByRange(*parts.values(), *POINT_KEY)
     elif parts:
         points = points.repartition("project_id", "instance_id", "zone", *parts.values())
+        distinct = _distinct_points_by_sorting
     points = points.withColumns(parts)  # only now, so that they aren't shuffled
     derived = {"usage_date": utc_date("ts")} | {name: F.col(name) for name in parts}
-    return _distinct_points(points, *parts).select(
+    return distinct(points, *parts).select(
         "project_id",
         "instance_id",
         "instance_name",

@@ -6,6 +6,7 @@ import pytest
 
 from costscope import jobs
 from costscope.functions import utc_date
+from costscope.operators import cpu
 from costscope.plans import ingest
 from costscope.sources.metrics import cpu_metric_points
 from tests.builders import series
@@ -85,3 +86,12 @@ def test_the_loaded_point_table_is_shuffled_by_series_and_day_only(spark, scratc
     table = ingest.read_cpu_point_table(spark, scratch_dir)
     assert len(shuffles(table)) == 1 and "partial_" not in plan_text(table).split("Exchange")[1]
     assert sorted(map(str, table.collect())) == sorted(map(str, cpu_metric_points(pages).collect()))
+
+
+def test_the_weekly_profile_shuffles_points_once(spark, sf0001):
+    job = jobs.cpu_hour_of_week_profile(spark, sf0001)
+    assert len(shuffles(job)) == 1 and "HashAggregate" not in plan_text(job)
+    pages = series(spark, ODD_PAGES)
+    got = cpu.cpu_hour_of_week_profile(cpu_metric_points(pages, parts=cpu.hour_of_week())).collect()
+    assert sorted(map(str, got)) == sorted(map(str, cpu.cpu_hour_of_week_profile(cpu_metric_points(pages)).collect()))
+    assert {(r.weekday, r.hour, r.points) for r in got if (r.instance_id, r.zone) == ("a", "z1")} == {(1, 5, 1), (1, 18, 1), (1, 19, 1)}
