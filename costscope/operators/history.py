cpu_by_vm_state: drop points outside the listings early, shuffle VM entries less

Symptom: Averaging CPU per VM status spell wrote and read 133 MB of shuffle data for a 0.03 GB input.
Evidence: Every point was shuffled twice (32 and 48 MB), also those before the first or after the last listing, which no spell can hold: 42 % here. VM entries were shuffled three times (24 MB), and empty pieces of spells went into the last grouping (13 MB).
Fix: Points outside the period of the listings are filtered out before their first shuffle. VM entries are dealt out by VM once for all groupings of a spell, after they have got their listing's number. Pieces of a spell without points are dropped before the last grouping, except one that keeps the spell.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 474 -> 383 s, shuffle 1.73 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 281 -> 228 MB; at 6 GB of input CPU 1466 -> 1106 s, shuffle 10.60 -> 6.61 GB, spill 0.09 -> 0.00 GB, read 1.49 -> 1.52 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 504 -> 437 s, shuffle 1.85 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 285 -> 229 MB.

@@ -117,24 +117,27 @@ def vm_status_spells(instance_listings: DataFrame) -> DataFrame:
     last.  A spell ends with the project's next listing, or with its own last one
     where there is none.
     """
-    vm = ["project_id", "zone", "name", "id"]
-    shown = (
-        instance_listings.select("project_id", last_segment("scope").alias("zone"), "listed_at", F.explode("instances").alias("vm"))
-        .where("vm.name is not null and vm.id is not null")
-        .groupBy("project_id", "zone", F.col("vm.name").alias("name"), F.col("vm.id").alias("id"), "listed_at")
-        .agg(F.min("vm.status").alias("status"))
-    )
     in_project = Window.partitionBy("project_id").orderBy("listed_at")
     listings = (
         instance_listings.select("project_id", "listed_at").distinct()
         .withColumn("n", F.row_number().over(in_project))
         .withColumn("next_listed_at", F.lead("listed_at").over(in_project))
     )
+    # A VM is seldom repeated in a listing, so one shuffle by VM serves all groupings below.
+    vm = ["project_id", "zone", "name", "id"]
+    shown = (
+        instance_listings.select("project_id", last_segment("scope").alias("zone"), "listed_at", F.explode("instances").alias("vm"))
+        .where("vm.name is not null and vm.id is not null")
+        .select("project_id", "zone", "vm.name", "vm.id", "listed_at", "vm.status")
+        .join(listings, ["project_id", "listed_at"])
+        .repartition(*vm)
+        .groupBy(*vm, "n", "listed_at", "next_listed_at")
+        .agg(F.min("status").alias("status"))
+    )
     # Within a spell, the listing's number and the count of listings with that status grow together.
     alike = Window.partitionBy(*vm, "status").orderBy("n")
     return (
-        shown.join(listings, ["project_id", "listed_at"])
-        .withColumn("spell", F.col("n") - F.row_number().over(alike))
+        shown.withColumn("spell", F.col("n") - F.row_number().over(alike))
         .groupBy(*vm, "status", "spell")
         .agg(F.min("listed_at").alias("spell_start"), F.max(F.struct("listed_at", "next_listed_at")).alias("last"))
         .withColumn("spell_end", F.coalesce("last.next_listed_at", "last.listed_at"))
@@ -152,10 +155,17 @@ def cpu_by_vm_state(instance_listings: DataFrame, points: DataFrame) -> DataFram
     labels = F.array_distinct(F.array("name", F.col("id").cast("string")))
     dates = F.sequence(utc_date("spell_start"), utc_date("spell_end"))
     spells = vm_status_spells(instance_listings).withColumn("instance_id", F.explode(labels)).withColumn("date", F.explode(dates))
-    points = points.select("project_id", "zone", "instance_id", utc_date("ts").alias("date"), "ts", "cpu_percent")
+    # No spell reaches beyond the listings, so points outside them can go before any is shuffled.
+    first_listing, last_listing = (instance_listings.agg(f("listed_at")).scalar() for f in (F.min, F.max))
+    points = points.where((F.col("ts") >= first_listing) & (F.col("ts") < last_listing)).select(
+        "project_id", "zone", "instance_id", utc_date("ts").alias("date"), "ts", "cpu_percent"
+    )
+    # The first date under the VM's name stays even without points, so every spell keeps a row.
+    first_date = (F.col("instance_id") == F.col("name")) & (F.col("date") == utc_date("spell_start"))
     inside = F.when((F.col("ts") >= F.col("spell_start")) & (F.col("ts") < F.col("spell_end")), F.col("cpu_percent"))
     return (
         spells.join(points, ["project_id", "zone", "instance_id", "date"], "left")
+        .where(inside.isNotNull() | first_date)
         .groupBy(*VM_SPELL)
         .agg(F.count(inside).alias("points"), F.avg(inside).alias("avg_cpu_percent"))
     )

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from costscope.operators import allocation, commitments, history
-from tests.builders import UTC, addresses, billing, disks, instances, ts
+from costscope.sources.metrics import cpu_metric_points
+from tests.builders import UTC, addresses, billing, disks, instances, series, ts
 
 
 def by(rows, *keys):
@@ -127,3 +129,31 @@ def test_checks_count_vms_on_outside_and_off_within_hours(spark):
     ])
     rows = [tuple(r) for r in history.schedule_compliance(table).collect()]
     assert rows == [("p", "z", "v", 3, 1, 1, ts(night).astimezone(UTC).replace(tzinfo=None))]
+
+
+def test_cpu_is_averaged_within_each_spell_of_a_status(spark):
+    on, off = {"name": "v", "id": 7, "status": "RUNNING"}, {"name": "v", "id": 7, "status": "TERMINATED"}
+    table = listings(instances, spark, [
+        ("2026-12-01 10:00", "p", "zones/z", [off, on, {**on, "status": None}, {"name": None, "id": 8}, {"name": "w", "id": None}]),
+        ("2026-12-02 10:00", "p", "zones/z", [on]),
+        ("2026-12-02 10:00", "p", "zones/z", [on]),
+        ("2026-12-03 10:00", "p", "zones/z", [off]),
+        ("2026-12-04 10:00", "p", "zones/y", None),
+        ("2026-12-05 10:00", "p", "zones/z", [{**off, "status": None}]),
+        ("2026-12-06 10:00", "q", "zones/z", []),
+    ])
+    points = cpu_metric_points(series(spark, [
+        {"project": "p", "zone": "z", "instance_id": "v", "points": [
+            ("2026-12-01 09:59", 0.9), ("2026-12-01 10:00", 0.1), ("2026-12-03 09:00", 0.2), ("2026-12-03 10:00", 0.5), ("2026-12-05 10:00", 0.9)]},
+        {"project": "p", "zone": "z", "instance_id": "7", "points": [("2026-12-02 23:00", 0.6), ("2026-12-02 23:00", 0.4)]},
+        {"project": "p", "zone": None, "instance_id": "v", "points": [("2026-12-02 23:00", 0.9)]},
+    ]))
+    result = history.cpu_by_vm_state(table, points)
+    got = sorted((r["spell_start"].day, r["spell_end"].day, r["status"] or "", r["points"], r["avg_cpu_percent"]) for r in result.collect())
+    assert got == [(1, 3, "RUNNING", 3, pytest.approx(30.0)), (3, 4, "TERMINATED", 1, 50.0), (5, 5, "", 0, None)]
+
+    # One shuffle by VM serves a spell's groupings, and the period of the listings limits the points that are read.
+    spells = history.vm_status_spells(table)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(project_id#\d+, zone#\d+, ", spells)) == 1
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[project_id#\d+, instance_id.*\n(.*Project.*\n)*.*Filter .*scalar-subquery", plan)
